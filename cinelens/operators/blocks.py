@@ -231,6 +231,14 @@ class _GroupScorer:
         return pd.concat(out, ignore_index=True) if out else empty
 
 
+def _block_of(id_col: str, blocks: int):
+    return F.pmod(F.xxhash64(id_col), F.lit(blocks)).cast("int")
+
+
+def _every_block(blocks: int):
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<int>"))
+
+
 def blocked_top_k(
     queries: DataFrame,
     items: DataFrame,
@@ -257,12 +265,10 @@ def blocked_top_k(
     # the same table (movie-to-movie scoring).
     queries = queries.select(*[F.col(c).alias(c) for c in queries.columns])
     items = items.select(*[F.col(c).alias(c) for c in items.columns])
-    q = queries.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(qb))).withColumn(
-        "ib", F.explode(F.sequence(F.lit(0), F.lit(ib - 1)))
-    )
-    i = items.withColumn("ib", F.pmod(F.xxhash64("iid"), F.lit(ib))).withColumn(
-        "qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))
-    )
+    # Both sides must carry block keys of one type, or the cogroup hashes
+    # equal keys to different partitions.
+    q = queries.withColumn("qb", _block_of("qid", qb)).withColumn("ib", _every_block(ib))
+    i = items.withColumn("ib", _block_of("iid", ib)).withColumn("qb", _every_block(qb))
     group = _GroupScorer(scorer, k, digits, exclude_col, exclude_self, chunk)
 
     def score_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
