@@ -36,9 +36,14 @@ def with_reason(log: DataFrame) -> DataFrame:
     return log.select(*LOG_COLUMNS, rejection_reason().alias("reason"))
 
 
+def is_valid() -> Column:
+    """A plain conjunction, so Parquet scans receive it as pushed filters."""
+    return F.col("movie_id").isNotNull() & F.col("rating").isin(*VALID_RATINGS)
+
+
 def valid_rows(log: DataFrame) -> DataFrame:
     """Log rows with a movie and a half-step rating, unchanged, repeats kept."""
-    return log.select(*LOG_COLUMNS).where(rejection_reason().isNull())
+    return log.select(*LOG_COLUMNS).where(is_valid())
 
 
 def quarantine_rows(log: DataFrame) -> DataFrame:
@@ -46,33 +51,57 @@ def quarantine_rows(log: DataFrame) -> DataFrame:
     return with_reason(log).where(F.col("reason").isNotNull())
 
 
-def _recency() -> Column:
-    """Ordering of competing rows for one (user, movie): latest ``rated_at``
-    (NULL earliest), then latest ``ingested_at``, then the higher rating."""
-    return F.struct(
-        F.col("rated_at").isNotNull().alias("has_time"),
-        F.col("rated_at").alias("rated_at"),
-        F.col("ingested_at").alias("ingested_at"),
-        F.col("rating").alias("rating"),
+# Microseconds added to every timestamp so that all years 1..9999 are positive.
+_MICROS_OFFSET = 10**17
+_DIGITS = 18
+
+
+def _recency_key() -> Column:
+    """The ordering of competing rows for one (user, movie) packed into one
+    fixed-width ``decimal(38,0)``: latest ``rated_at`` (NULL earliest), then
+    latest ``ingested_at``, then the higher rating.
+
+    Digits: 18 for ``rated_at`` (0 when NULL), 18 for ``ingested_at`` and 2 for
+    the half-step rating code.  A fixed-width key lets the merge run as a hash
+    aggregate with map-side partial aggregation, where a struct maximum would
+    need a full sort on both sides of the shuffle; the winning row is decoded
+    from the key."""
+    big = "decimal(38,0)"
+    rated = F.coalesce(F.unix_micros("rated_at") + F.lit(_MICROS_OFFSET), F.lit(0))
+    ingested = F.coalesce(F.unix_micros("ingested_at") + F.lit(_MICROS_OFFSET), F.lit(0))
+    code = F.round(F.col("rating") * 2).cast("int")
+    return (
+        rated.cast(big) * F.lit(str(10**20)).cast(big)
+        + ingested.cast(big) * F.lit("100").cast(big)
+        + code.cast(big)
     )
 
 
+def _decode(key: Column) -> list[Column]:
+    digits = F.lpad(key.cast("string"), 2 * _DIGITS + 2, "0")
+    rated = F.substring(digits, 1, _DIGITS).cast("bigint")
+    ingested = F.substring(digits, _DIGITS + 1, _DIGITS).cast("bigint")
+    code = F.substring(digits, 2 * _DIGITS + 1, 2).cast("int")
+    return [
+        (code / F.lit(2.0)).alias("rating"),
+        F.when(rated > 0, F.timestamp_micros(rated - F.lit(_MICROS_OFFSET))).alias("rated_at"),
+        F.when(ingested > 0, F.timestamp_micros(ingested - F.lit(_MICROS_OFFSET))).alias(
+            "ingested_at"
+        ),
+    ]
+
+
 def latest_ratings(rows: DataFrame) -> DataFrame:
     """Reduce valid log rows (or an earlier ratings table plus new rows) to
     one current row per (user_id, movie_id).
 
     The winner is a maximum under a total order, so the merge is associative,
     commutative and idempotent: any batching, order or rerun gives the same
-    table.  Output: user_id, movie_id, rating, rated_at, ingested_at.
+    table.  Ratings must be valid half steps.  Output: user_id, movie_id,
+    rating, rated_at, ingested_at.
     """
-    best = rows.groupBy("user_id", "movie_id").agg(F.max(_recency()).alias("w"))
-    return best.select(
-        "user_id",
-        "movie_id",
-        F.col("w.rating").alias("rating"),
-        F.col("w.rated_at").alias("rated_at"),
-        F.col("w.ingested_at").alias("ingested_at"),
-    )
+    best = rows.groupBy("user_id", "movie_id").agg(F.max(_recency_key()).alias("key"))
+    return best.select("user_id", "movie_id", *_decode(F.col("key")))
 
 
 def current_ratings(log: DataFrame) -> DataFrame:
