@@ -13,7 +13,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelens.operators.blocks import DotScorer, blocked_top_k, default_blocks
+from cinelens.operators.blocks import DotScorer, blocked_top_k
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,8 @@ def candidate_pairs(catalog: DataFrame, user_id: int) -> DataFrame:
 
 
 def recommend(model: ALSModel, users: DataFrame, candidates: DataFrame, k: int = 20, *,
-              exclude: DataFrame | None = None, user_blocks: int | None = None) -> DataFrame:
+              exclude: DataFrame | None = None, user_blocks: int | None = None,
+              item_blocks: int | None = None) -> DataFrame:
     """user_id, rank, movie_id, prediction: each user's ``k`` candidate movies
     with the highest factor dot product, ties to the lower movie id.
 
@@ -120,7 +121,7 @@ def recommend(model: ALSModel, users: DataFrame, candidates: DataFrame, k: int =
     )
     top = blocked_top_k(
         user_factors, item_factors, DotScorer(), k,
-        query_blocks=user_blocks or default_blocks(users), item_blocks=1,
+        query_blocks=user_blocks, item_blocks=item_blocks,
         exclude_col=exclude_col,
     )
     return top.select(

@@ -9,13 +9,17 @@ its local top-k per query, so the pairs themselves never become Spark rows.
 A final window keeps the global top-k from at most ``item_blocks * k``
 candidates per query.
 
-Group sizes are (queries / query_blocks) + (items / item_blocks) rows, so the
-block counts should grow with the data; inside a task, queries are scored in
-chunks so the score matrix stays small.
+Unless the caller fixes them, block counts come from the row counts of the
+two sides: each side is first written once to the shared folder (which also
+cuts its lineage, so an expensive upstream plan runs once) and counted, and
+gets one block per ``rows_per_block`` rows.  A group therefore holds a
+bounded number of rows however large the inputs grow, and inside a task the
+queries are scored in chunks sized to a fixed score-matrix budget.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from dataclasses import dataclass
 
@@ -30,12 +34,11 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CANDIDATE_SCHEMA = "qid bigint, iid bigint, score double"
-
-
-def default_blocks(df: DataFrame) -> int:
-    """A block count that tracks the session's shuffle parallelism."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, parts)
+# Rows per block of each side when block counts are derived from the data.
+QUERY_ROWS_PER_BLOCK = 20_000
+ITEM_ROWS_PER_BLOCK = 50_000
+# Largest score matrix (queries x items) one task holds at a time.
+SCORE_BUDGET = 4_000_000
 
 
 def round_half_up(values: np.ndarray, digits: int) -> np.ndarray:
@@ -59,45 +62,51 @@ class DotScorer:
         return q @ prepared.T
 
 
+def _flatten(lists: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Row positions and concatenated values of a column of arrays."""
+    arrays = [np.asarray(v) for v in lists]
+    lengths = np.fromiter((len(a) for a in arrays), dtype=np.int64, count=len(arrays))
+    rows = np.repeat(np.arange(len(arrays)), lengths)
+    values = np.concatenate(arrays) if len(arrays) and lengths.sum() else np.array([])
+    return rows, values
+
+
 class CountCosineScorer:
     """Cosine of sparse count vectors given as parallel key and value arrays.
 
     The score is ``dot / (sqrt(sum a^2) * sqrt(sum b^2))``, the same floating
-    point steps as the SQL form, so results agree bit for bit.
+    point steps as the SQL form, so results agree bit for bit.  Keys are
+    indexed per group (no global vocabulary is needed).
     """
 
     def __init__(self, keys_col: str = "keys", values_col: str = "counts"):
         self.keys_col = keys_col
         self.values_col = values_col
 
-    def _norm2(self, frame: pd.DataFrame) -> np.ndarray:
-        return np.array(
-            [float(np.dot(np.asarray(v, dtype=np.float64), np.asarray(v, dtype=np.float64)))
-             for v in frame[self.values_col]],
-            dtype=np.float64,
-        )
+    def _dense(self, frame: pd.DataFrame, vocab: pd.Index | None):
+        rows, keys = _flatten(frame[self.keys_col])
+        _, counts = _flatten(frame[self.values_col])
+        counts = counts.astype(np.float64)
+        if vocab is None:
+            codes, uniques = pd.factorize(keys)
+            vocab = pd.Index(uniques)
+        else:
+            codes = vocab.get_indexer(keys)
+        norm2 = np.zeros(len(frame), dtype=np.float64)
+        np.add.at(norm2, rows, counts * counts)
+        matrix = np.zeros((len(frame), max(1, len(vocab))), dtype=np.float64)
+        known = codes >= 0
+        np.add.at(matrix, (rows[known], codes[known]), counts[known])
+        return matrix, np.sqrt(norm2), vocab
 
     def prepare(self, items: pd.DataFrame):
-        vocab: dict[str, int] = {}
-        for keys in items[self.keys_col]:
-            for key in keys:
-                vocab.setdefault(key, len(vocab))
-        matrix = np.zeros((len(items), max(1, len(vocab))), dtype=np.float64)
-        for row, (keys, counts) in enumerate(zip(items[self.keys_col], items[self.values_col])):
-            for key, count in zip(keys, counts):
-                matrix[row, vocab[key]] += float(count)
-        return vocab, matrix, np.sqrt(self._norm2(items))
+        return self._dense(items, None)
 
     def score(self, queries: pd.DataFrame, prepared) -> np.ndarray:
-        vocab, matrix, item_norms = prepared
-        q = np.zeros((len(queries), matrix.shape[1]), dtype=np.float64)
-        for row, (keys, counts) in enumerate(zip(queries[self.keys_col], queries[self.values_col])):
-            for key, count in zip(keys, counts):
-                col = vocab.get(key)
-                if col is not None:
-                    q[row, col] += float(count)
+        matrix, item_norms, vocab = prepared
+        q, q_norms, _ = self._dense(queries, vocab)
         dot = q @ matrix.T
-        denom = np.sqrt(self._norm2(queries))[:, None] * item_norms[None, :]
+        denom = q_norms[:, None] * item_norms[None, :]
         with np.errstate(divide="ignore", invalid="ignore"):
             return np.where(denom > 0, dot / denom, np.nan)
 
@@ -199,9 +208,10 @@ class _GroupScorer:
         unique_iids = iids[starts]
         position = {int(i): p for p, i in enumerate(unique_iids)}
         prepared = self.scorer.prepare(items)
+        chunk = max(1, min(self.chunk, SCORE_BUDGET // max(1, len(iids))))
         out = []
-        for begin in range(0, len(queries), self.chunk):
-            part = queries.iloc[begin:begin + self.chunk]
+        for begin in range(0, len(queries), chunk):
+            part = queries.iloc[begin:begin + chunk]
             scores = self.scorer.score(part, prepared)
             if len(starts) != len(iids):
                 filled = np.where(np.isnan(scores), -np.inf, scores)
@@ -231,6 +241,16 @@ class _GroupScorer:
         return pd.concat(out, ignore_index=True) if out else empty
 
 
+def _sized(side: DataFrame, blocks: int | None, rows_per_block: int) -> tuple[DataFrame, int]:
+    """The side (materialized when its size is needed) and its block count."""
+    if blocks:
+        return side, blocks
+    from cinelens.session import materialize
+
+    side = materialize(side, "scorer_side")
+    return side, max(1, math.ceil(side.count() / rows_per_block))
+
+
 def _block_of(id_col: str, blocks: int):
     return F.pmod(F.xxhash64(id_col), F.lit(blocks)).cast("int")
 
@@ -251,16 +271,19 @@ def blocked_top_k(
     exclude_col: str | None = None,
     exclude_self: bool = False,
     chunk: int = 1024,
+    query_rows_per_block: int = QUERY_ROWS_PER_BLOCK,
+    item_rows_per_block: int = ITEM_ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Top ``k`` items per query by descending score, ties to the lower item id.
 
     ``queries`` needs a ``qid`` column and ``items`` an ``iid`` column plus the
-    columns the scorer reads.  With ``digits``, ranks use the score rounded to
+    columns the scorer reads.  ``query_blocks`` / ``item_blocks`` fix the
+    block counts; left as None they follow the row counts of each side.  With ``digits``, ranks use the score rounded to
     that many decimals.  ``exclude_col`` names an array of item ids to leave out
     per query.  Returns ``qid, iid, score, rank``.
     """
-    qb = query_blocks or 1
-    ib = item_blocks or 1
+    queries, qb = _sized(queries, query_blocks, query_rows_per_block)
+    items, ib = _sized(items, item_blocks, item_rows_per_block)
     # Fresh column identities keep the two sides apart when both derive from
     # the same table (movie-to-movie scoring).
     queries = queries.select(*[F.col(c).alias(c) for c in queries.columns])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -65,3 +65,15 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         pieces.append(uuid.uuid4().hex)
     return "/".join(pieces)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    This cuts the lineage (an executor lost later recomputes from the files,
+    not from the source tables) and makes the row count a cheap footer read.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, "materialized", name, unique=True)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
