@@ -93,21 +93,22 @@ def candidate_pairs(catalog: DataFrame, user_id: int) -> DataFrame:
     return catalog.select(F.lit(user_id).cast("bigint").alias("user_id"), "movie_id")
 
 
-def recommend(model: ALSModel, users: DataFrame, candidates: DataFrame, k: int = 20, *,
+def recommend(model: ALSModel, users: DataFrame | None, candidates: DataFrame, k: int = 20, *,
               exclude: DataFrame | None = None, user_blocks: int | None = None,
               item_blocks: int | None = None) -> DataFrame:
     """user_id, rank, movie_id, prediction: each user's ``k`` candidate movies
     with the highest factor dot product, ties to the lower movie id.
 
     ``users`` and ``candidates`` are id tables (user_id / movie_id); only ids
-    with factors can appear.  ``exclude`` holds (user_id, movie_id) pairs to
+    with factors can appear, and ``users=None`` means every user with factors.  ``exclude`` holds (user_id, movie_id) pairs to
     leave out; a user's excluded list rides along with its factor row, so it
     is bounded by that user's profile.
     """
     user_factors = model.userFactors.select(F.col("id").cast("bigint").alias("qid"), "features")
-    user_factors = user_factors.join(
-        users.select(F.col("user_id").alias("qid")).distinct(), "qid", "left_semi"
-    )
+    if users is not None:
+        user_factors = user_factors.join(
+            users.select(F.col("user_id").alias("qid")).distinct(), "qid", "left_semi"
+        )
     exclude_col = None
     if exclude is not None:
         lists = exclude.groupBy(F.col("user_id").alias("qid")).agg(

@@ -14,6 +14,7 @@ from cinelens.operators import profiles as pf
 from cinelens.operators import ratings as rt
 from cinelens.plans.ingest import current
 from cinelens.plans.ratings import profile_rows
+from cinelens.session import materialize
 from cinelens.sources.tables import TableSet
 
 TOP_K = 20
@@ -99,11 +100,17 @@ def als_grid_search(spark: SparkSession, data_dir: str, grid: dict | None = None
 
 
 def _recommend_for_profiles(spark: SparkSession, data_dir: str, profile: DataFrame, *,
-                            exclude: DataFrame | None = None,
+                            unseen: bool = False,
                             params: als.AlsParams = als.AlsParams()) -> DataFrame:
     """Append the profiles to the current ratings, centre, train one model for
-    all new users together, and rank every catalog movie for each of them."""
+    all new users together, and rank every catalog movie for each of them;
+    with ``unseen`` a user's own profile movies are left out.
+
+    The profile rows are used up to three times (training, the user list, the
+    exclusions), so they are written once rather than derived again."""
     catalog = TableSet(spark, data_dir).movie_catalog
+    profile = materialize(profile, "profile_rows")
+    exclude = profile if unseen else None
     combined = rt.center_ratings(rt.append_profile(current(spark, data_dir), profile))
     model = als.train(combined, params)
     users = profile.select("user_id").distinct()
@@ -117,7 +124,7 @@ def als_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     profile = profile_rows(spark, data_dir)
-    return _recommend_for_profiles(spark, data_dir, profile, exclude=profile)
+    return _recommend_for_profiles(spark, data_dir, profile, unseen=True)
 
 
 def als_recommend_imdb_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,8 +145,7 @@ def als_recommend_all_users(spark: SparkSession, data_dir: str,
     catalog = TableSet(spark, data_dir).movie_catalog
     centered = rt.center_ratings(current(spark, data_dir))
     model = als.train(centered, params)
-    users = centered.select("user_id").distinct()
-    return als.with_titles(als.recommend(model, users, catalog, TOP_K), catalog)
+    return als.with_titles(als.recommend(model, None, catalog, TOP_K), catalog)
 
 
 def movie_mean_predictions(ratings: DataFrame) -> DataFrame:
@@ -166,17 +172,20 @@ def candidate_pairs(spark: SparkSession, data_dir: str,
 
 
 def top_predictions(spark: SparkSession, data_dir: str, k: int = TOP_K,
-                    digits: int = 6) -> DataFrame:
-    """Top-k of the candidate pairs under the stand-in predictor (mean centred
-    rating of the movie over all users), ranked on the rounded value."""
-    pairs = candidate_pairs(spark, data_dir)
+                    digits: int = 6, user_id: int = pf.DEFAULT_NEW_USER) -> DataFrame:
+    """Top-k of the target's candidate pairs under the stand-in predictor (mean
+    centred rating of the movie over all users), ranked on the rounded value.
+
+    All pairs share the one target, so the ranking is a global top-k: each
+    partition keeps its best k before the merge, and only k rows are numbered.
+    """
+    pairs = candidate_pairs(spark, data_dir, user_id)
     means = movie_mean_predictions(rt.center_ratings(current(spark, data_dir)))
     scored = pairs.join(means, "movie_id").withColumn(
         "prediction", F.round("prediction", digits)
     )
-    w = Window.partitionBy("user_id").orderBy(F.col("prediction").desc(), F.col("movie_id").asc())
-    return (
-        scored.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("user_id", F.col("rank").cast("int").alias("rank"), "movie_id", "prediction")
+    order = [F.col("prediction").desc(), F.col("movie_id").asc()]
+    top = scored.orderBy(*order).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select(
+        "user_id", F.col("rank").cast("int").alias("rank"), "movie_id", "prediction"
     )

@@ -11,6 +11,7 @@ from cinelens.operators import ratings as rt
 from cinelens.operators import taste as ts
 from cinelens.plans.ingest import current
 from cinelens.plans.ratings import profile_rows
+from cinelens.session import materialize
 from cinelens.sources.tables import TableSet
 
 NEIGHBORS = 4
@@ -65,12 +66,17 @@ def neighbor_liked_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _recommend(spark: SparkSession, data_dir: str, profile: DataFrame,
-               exclude: DataFrame | None = None) -> DataFrame:
+               unseen: bool = False) -> DataFrame:
+    """Neighbour recommendations for the users of ``profile``; with ``unseen``
+    their own profile movies are left out (the profile is then written once,
+    since it feeds both the tastes and the exclusions)."""
     t = TableSet(spark, data_dir)
     genres = feat.movie_genres(t.movie_catalog)
+    if unseen:
+        profile = materialize(profile, "profile_rows")
     targets = profile_tastes(profile, genres)
     return ts.knn_recommend(targets, current(spark, data_dir), genres, t.movie_catalog,
-                            NEIGHBORS, exclude=exclude)
+                            NEIGHBORS, exclude=profile if unseen else None)
 
 
 def knn_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +84,7 @@ def knn_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
-    profile = profile_rows(spark, data_dir)
-    return _recommend(spark, data_dir, profile, exclude=profile)
+    return _recommend(spark, data_dir, profile_rows(spark, data_dir), unseen=True)
 
 
 def knn_recommend_imdb_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
