@@ -31,9 +31,10 @@ class AlsParams:
 def train(ratings: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
     """Fit signed explicit-feedback factors to (user_id, movie_id, rating).
 
-    Ids must fit in 32 bits (ALS rejects wider ones).  With a checkpoint
-    folder set on the session, ALS cuts its lineage every
-    ``checkpoint_interval`` iterations.
+    Ids must fit in 32 bits (ALS rejects wider ones).  User and movie blocks
+    default to the session's parallelism, so every core works on each
+    half-iteration.  With a checkpoint folder set on the session, ALS cuts
+    its lineage every ``checkpoint_interval`` iterations.
     """
     als = ALS(
         rank=params.rank,
@@ -48,8 +49,8 @@ def train(ratings: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
         coldStartStrategy="drop",
         checkpointInterval=params.checkpoint_interval,
     )
-    if params.num_blocks:
-        als = als.setNumUserBlocks(params.num_blocks).setNumItemBlocks(params.num_blocks)
+    blocks = params.num_blocks or ratings.sparkSession.sparkContext.defaultParallelism
+    als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     return als.fit(ratings.select("user_id", "movie_id", "rating"))
 
 
