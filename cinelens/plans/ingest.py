@@ -35,7 +35,8 @@ def folder_tag(data_dir: str) -> str:
 
 
 def checked_log_path(spark: SparkSession, data_dir: str) -> str:
-    return work_path(spark, "checked_log", folder_tag(data_dir))
+    """A fresh folder per run, so a result read earlier never loses its files."""
+    return work_path(spark, "checked_log", folder_tag(data_dir), unique=True)
 
 
 def ratings_table(spark: SparkSession, data_dir: str) -> SnapshotTable:
