@@ -134,8 +134,11 @@ def first_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.first_movie(features(spark, data_dir))
 
 
-def ratings_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.ratings_with_features(current(spark, data_dir), features(spark, data_dir))
+def ratings_with_features(spark: SparkSession, data_dir: str,
+                          user_id: int | None = None) -> DataFrame:
+    """Every current rating (or one user's, with ``user_id``) with its features."""
+    ratings = rt.user_ratings(current(spark, data_dir), user_id)
+    return feat.ratings_with_features(ratings, features(spark, data_dir))
 
 
 def user_content_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

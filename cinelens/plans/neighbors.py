@@ -31,7 +31,7 @@ def user_genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ts.user_genre_counts(user_genre_pairs(spark, data_dir))
+    return ts.user_genre_counts(user_genre_pairs(spark, data_dir), unique_pairs=True)
 
 
 def user_taste_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
