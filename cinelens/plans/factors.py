@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from cinelens.operators import als
 from cinelens.operators import profiles as pf
 from cinelens.operators import ratings as rt
-from cinelens.plans.ingest import current
+from cinelens.plans.ingest import current, current_once
 from cinelens.plans.ratings import profile_rows
 from cinelens.session import materialize
 from cinelens.sources.tables import TableSet
@@ -31,7 +31,10 @@ _GRID_SCHEMA = T.StructType(
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rt.split_train_test(rt.center_ratings(current(spark, data_dir)))
+    """The centred, split ratings, written once: training, counting and
+    scoring each read them, and none should repeat the log merge."""
+    return materialize(rt.split_train_test(rt.center_ratings(current(spark, data_dir))),
+                       "split_ratings")
 
 
 def _sides(split: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -62,7 +65,9 @@ def als_evaluate(spark: SparkSession, data_dir: str,
 def als_evaluate_train_means(spark: SparkSession, data_dir: str,
                              params: als.AlsParams = als.AlsParams()) -> DataFrame:
     """Split the raw ratings first and centre both sides by training means."""
-    train_raw, test_raw = _sides(rt.split_train_test(rt.as_ratings(current(spark, data_dir))))
+    raw = materialize(rt.split_train_test(rt.as_ratings(current(spark, data_dir))),
+                      "split_ratings")
+    train_raw, test_raw = _sides(raw)
     means = rt.user_means(train_raw)
     train = rt.center_ratings(train_raw, means)
     test = rt.center_ratings(test_raw, means)
@@ -100,7 +105,7 @@ def als_grid_search(spark: SparkSession, data_dir: str, grid: dict | None = None
 
 
 def _recommend_for_profiles(spark: SparkSession, data_dir: str, profile: DataFrame, *,
-                            unseen: bool = False,
+                            unseen: bool = False, ratings: DataFrame | None = None,
                             params: als.AlsParams = als.AlsParams()) -> DataFrame:
     """Append the profiles to the current ratings, centre, train one model for
     all new users together, and rank every catalog movie for each of them;
@@ -109,9 +114,10 @@ def _recommend_for_profiles(spark: SparkSession, data_dir: str, profile: DataFra
     The profile rows are used up to three times (training, the user list, the
     exclusions), so they are written once rather than derived again."""
     catalog = TableSet(spark, data_dir).movie_catalog
+    ratings = current(spark, data_dir) if ratings is None else ratings
     profile = materialize(profile, "profile_rows")
     exclude = profile if unseen else None
-    combined = rt.center_ratings(rt.append_profile(current(spark, data_dir), profile))
+    combined = rt.center_ratings(rt.append_profile(ratings, profile))
     model = als.train(combined, params)
     users = profile.select("user_id").distinct()
     recs = als.recommend(model, users, catalog, TOP_K, exclude=exclude)
@@ -119,12 +125,15 @@ def _recommend_for_profiles(spark: SparkSession, data_dir: str, profile: DataFra
 
 
 def als_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _recommend_for_profiles(spark, data_dir, profile_rows(spark, data_dir))
+    ratings = current_once(spark, data_dir)
+    return _recommend_for_profiles(spark, data_dir, profile_rows(spark, data_dir, ratings),
+                                   ratings=ratings)
 
 
 def als_recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
-    profile = profile_rows(spark, data_dir)
-    return _recommend_for_profiles(spark, data_dir, profile, unseen=True)
+    ratings = current_once(spark, data_dir)
+    return _recommend_for_profiles(spark, data_dir, profile_rows(spark, data_dir, ratings),
+                                   unseen=True, ratings=ratings)
 
 
 def als_recommend_imdb_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from cinelens.operators import features as feat
 from cinelens.operators import ratings as rt
-from cinelens.session import work_path
+from cinelens.session import materialize, work_path
 from cinelens.sources.sinks import SnapshotTable, read_quarantine, read_valid_log, write_checked_log
 from cinelens.sources.tables import TableSet
 
@@ -49,6 +49,12 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.current_ratings(TableSet(spark, data_dir).rating_log)
 
 
+def current_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current ratings written once, for jobs that use them several times
+    (each use would otherwise repeat the de-duplication of the whole log)."""
+    return materialize(current(spark, data_dir), "current_ratings")
+
+
 def load_rating_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the rating log in one scan, writing the valid rows and the
     quarantine as partitions of one checked table, and return the valid rows."""

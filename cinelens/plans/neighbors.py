@@ -9,7 +9,7 @@ from cinelens.operators import features as feat
 from cinelens.operators import profiles as pf
 from cinelens.operators import ratings as rt
 from cinelens.operators import taste as ts
-from cinelens.plans.ingest import current
+from cinelens.plans.ingest import current, current_once
 from cinelens.plans.ratings import profile_rows
 from cinelens.session import materialize
 from cinelens.sources.tables import TableSet
@@ -55,17 +55,28 @@ def user_similarity(spark: SparkSession, data_dir: str,
     return ts.user_similarity(targets, user_taste_vectors(spark, data_dir))
 
 
+def _liked_once(ratings: DataFrame) -> DataFrame:
+    return materialize(rt.liked_ratings(ratings), "liked_ratings")
+
+
 def nearest_users(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> DataFrame:
-    return ts.nearest_users(profile_taste_vectors(spark, data_dir),
-                            user_taste_vectors(spark, data_dir), k)
+    ratings = current_once(spark, data_dir)
+    genres = _genres(spark, data_dir)
+    targets = profile_tastes(profile_rows(spark, data_dir, ratings), genres)
+    tastes = ts.tastes_from_liked(rt.liked_ratings(ratings), genres, unique_pairs=True)
+    return ts.nearest_users(targets, tastes, k)
 
 
-def neighbor_liked_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    liked = rt.liked_ratings(current(spark, data_dir))
-    return ts.neighbor_liked_movies(nearest_users(spark, data_dir), liked)
+def neighbor_liked_movies(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> DataFrame:
+    ratings = current_once(spark, data_dir)
+    genres = _genres(spark, data_dir)
+    liked = _liked_once(ratings)
+    targets = profile_tastes(profile_rows(spark, data_dir, ratings), genres)
+    tastes = ts.tastes_from_liked(liked, genres, unique_pairs=True)
+    return ts.neighbor_liked_movies(ts.nearest_users(targets, tastes, k), liked)
 
 
-def _recommend(spark: SparkSession, data_dir: str, profile: DataFrame,
+def _recommend(spark: SparkSession, data_dir: str, ratings: DataFrame, profile: DataFrame,
                unseen: bool = False) -> DataFrame:
     """Neighbour recommendations for the users of ``profile``; with ``unseen``
     their own profile movies are left out (the profile is then written once,
@@ -75,24 +86,29 @@ def _recommend(spark: SparkSession, data_dir: str, profile: DataFrame,
     if unseen:
         profile = materialize(profile, "profile_rows")
     targets = profile_tastes(profile, genres)
-    return ts.knn_recommend(targets, current(spark, data_dir), genres, t.movie_catalog,
+    return ts.knn_recommend(targets, ratings, genres, t.movie_catalog,
                             NEIGHBORS, exclude=profile if unseen else None)
 
 
 def knn_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _recommend(spark, data_dir, profile_rows(spark, data_dir))
+    ratings = current_once(spark, data_dir)
+    return _recommend(spark, data_dir, ratings, profile_rows(spark, data_dir, ratings))
 
 
 def knn_recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _recommend(spark, data_dir, profile_rows(spark, data_dir), unseen=True)
+    ratings = current_once(spark, data_dir)
+    return _recommend(spark, data_dir, ratings, profile_rows(spark, data_dir, ratings),
+                      unseen=True)
 
 
 def knn_recommend_imdb_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     t = TableSet(spark, data_dir)
-    return _recommend(spark, data_dir, pf.resolve_imdb_ratings(t.imdb_profiles, t.id_links))
+    return _recommend(spark, data_dir, current(spark, data_dir),
+                      pf.resolve_imdb_ratings(t.imdb_profiles, t.id_links))
 
 
 def knn_recommend_title_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     t = TableSet(spark, data_dir)
     keys = pf.catalog_title_keys(t.movie_catalog)
-    return _recommend(spark, data_dir, pf.resolve_title_ratings(t.title_profiles, keys))
+    return _recommend(spark, data_dir, current(spark, data_dir),
+                      pf.resolve_title_ratings(t.title_profiles, keys))

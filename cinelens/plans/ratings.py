@@ -18,8 +18,10 @@ def movie_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.movie_rating_counts(current(spark, data_dir))
 
 
-def most_rated(spark: SparkSession, data_dir: str, n: int = TOP_RATED) -> DataFrame:
-    return rt.most_rated_movies(rt.movie_rating_counts(current(spark, data_dir)), n)
+def most_rated(spark: SparkSession, data_dir: str, n: int = TOP_RATED,
+               ratings: DataFrame | None = None) -> DataFrame:
+    ratings = current(spark, data_dir) if ratings is None else ratings
+    return rt.most_rated_movies(rt.movie_rating_counts(ratings), n)
 
 
 def most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +29,10 @@ def most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offered_movies(spark: SparkSession, data_dir: str, n: int = OFFERED,
-                   seed: int = 42) -> DataFrame:
-    """The movies offered to new users: a seeded draw from the most rated."""
-    return rt.elicitation_sample(most_rated(spark, data_dir), n, seed)
+                   seed: int = 42, ratings: DataFrame | None = None) -> DataFrame:
+    """The movies offered to new users: a seeded draw from the most rated
+    (counted over ``ratings`` when given, else over the log's current ratings)."""
+    return rt.elicitation_sample(most_rated(spark, data_dir, ratings=ratings), n, seed)
 
 
 def elicitation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +64,11 @@ def train_test_split(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
     return rt.split_train_test(rt.center_ratings(current(spark, data_dir)), seed)
 
 
-def profile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_rows(spark: SparkSession, data_dir: str,
+                 ratings: DataFrame | None = None) -> DataFrame:
     """New users' answers to offered movies, as ratings."""
     answers = TableSet(spark, data_dir).profile_answers
-    return pf.profile_ratings(answers, offered_movies(spark, data_dir))
+    return pf.profile_ratings(answers, offered_movies(spark, data_dir, ratings=ratings))
 
 
 def profile_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
