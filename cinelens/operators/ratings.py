@@ -3,8 +3,7 @@
 Per-user quantities (means, centring, the liked subset) are computed with a
 partially aggregated ``groupBy`` joined back on ``user_id``, not with a
 window over the user: a window puts all of a hot user's rows into one task,
-while the join lets adaptive execution broadcast the small side or split a
-skewed partition.
+while the join salts hot users across several tasks.
 """
 
 from __future__ import annotations
@@ -120,20 +119,52 @@ def user_means(ratings: DataFrame) -> DataFrame:
     )
 
 
+# Rows of one user handled by one task when per-user statistics are joined
+# back; a user with more rows is split across several tasks.
+ROWS_PER_SPLIT = 1_000_000
+
+
+def with_user_means(ratings: DataFrame, means: DataFrame,
+                    rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+    """``ratings`` with each row's user ``mean`` attached (inner join).
+
+    A hot user (more than ``rows_per_split`` rows) is salted: their rows get a
+    salt from a hash of ``movie_id`` and their mean is copied once per salt,
+    so the join on (user, salt) spreads them over ``n / rows_per_split``
+    tasks.  The hot-user list holds at most ``total rows / rows_per_split``
+    users, which bounds the broadcast; every other user joins with salt 0.
+    """
+    splits = means.select(
+        "user_id",
+        "mean",
+        F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(rows_per_split))).cast("int").alias("splits"),
+    )
+    hot = splits.where(F.col("splits") > 1).select("user_id", "splits")
+    salted = ratings.join(F.broadcast(hot), "user_id", "left").withColumn(
+        "salt",
+        F.when(F.col("splits").isNull(), F.lit(0))
+        .otherwise(F.pmod(F.xxhash64("movie_id"), F.col("splits")))
+        .cast("int"),
+    ).drop("splits")
+    keyed = splits.select(
+        "user_id", "mean", F.explode(F.sequence(F.lit(0), F.col("splits") - 1)).alias("salt")
+    )
+    return salted.join(keyed, ["user_id", "salt"]).drop("salt")
+
+
 def center_ratings(ratings: DataFrame, means: DataFrame | None = None) -> DataFrame:
     """Subtract each user's mean (taken from ``means`` if given, else from
     ``ratings`` itself).  Users without a mean are dropped."""
     means = user_means(ratings) if means is None else means
-    return ratings.join(means.select("user_id", "mean"), "user_id").select(
+    return with_user_means(ratings, means).select(
         "user_id", "movie_id", (F.col("rating") - F.col("mean")).alias("rating")
     )
 
 
 def liked_ratings(ratings: DataFrame, epsilon: float = LIKED_EPSILON) -> DataFrame:
     """Rows at or above the user's own mean (minus ``epsilon``), raw values."""
-    means = user_means(ratings).select("user_id", "mean")
     return (
-        ratings.join(means, "user_id")
+        with_user_means(ratings, user_means(ratings))
         .where(F.col("rating") >= F.col("mean") - F.lit(epsilon))
         .select("user_id", "movie_id", "rating")
     )
