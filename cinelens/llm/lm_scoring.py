@@ -29,7 +29,7 @@ ORDER = 6
 NODE_SHARE = 1 / (1 << 22)
 #: So many of the most frequent words are sent to every task; the others are joined.
 HEAD_WORDS = 1 << 17
-COUNT_BLOCK = 1 << 22
+COUNT_BLOCK = 1 << 20
 
 FOLDS = 7
 HELD_OUT_FOLD = 2

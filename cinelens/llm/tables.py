@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 
 #: Distinct keys that a tally holds before it hands them on.
-TALLY_KEYS = 1 << 21
+TALLY_KEYS = 1 << 19
 FREE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
