@@ -113,8 +113,8 @@ def block_scores(data: np.ndarray, bounds: np.ndarray, weights: np.ndarray) -> n
     return total
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text index, bucket and share of each distinct n-gram of each text."""
+def _features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Text index, bucket and share of each distinct n-gram of each text, in parts of bounded size."""
     parts, before = [], 0
     for block in blocks(texts):
         for buckets, first, stop in block_ngrams(*flat(block)):
@@ -126,10 +126,10 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             parts.append(((row + before).astype(np.int32), bucket.astype(np.int32),
                           (counts / sizes[row]).astype(np.float32)))
         before += len(block)
-    return tuple(map(np.concatenate, zip(*parts)))
+    return parts
 
 
-def fit(texts: pa.Array, labels: np.ndarray, steps: int = 60, rate: float = 1.0, decay: float = 1e-6) -> np.ndarray:
+def fit(texts: pa.Array, labels: np.ndarray, steps: int = 20, rate: float = 0.01, decay: float = 1e-6) -> np.ndarray:
     """Weights of the n-gram buckets by logistic regression, the last two entries being the
     slope and offset that turn a score into a probability.
 
@@ -141,20 +141,23 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 60, rate: float = 1.0,
     weights = np.zeros(BUCKETS)
     if len(set(labels[~held])) < 2 or len(set(labels[held])) < 2:
         return np.append(weights, (1.0, np.log(share / (1 - share))))
-    rows, buckets, values = _features(texts)
-    scale = np.sqrt(np.bincount(buckets, values * values, BUCKETS) / len(labels)) + 0.03
-    values = values / scale[buckets]  # equal spread for rare and frequent n-grams
+    parts = _features(texts)
+    scale = np.sqrt(sum(np.bincount(bucket, value * value, BUCKETS) for _, bucket, value in parts) / len(labels))
+    scale += 0.03  # nearly equal spread for frequent n-grams, little say for rare ones
+
+    def scores() -> np.ndarray:
+        scaled = weights / scale
+        return sum(np.bincount(row, scaled[bucket] * value, len(labels)) for row, bucket, value in parts)
+
     balance = np.where(labels == 1, 0.5 / labels[~held].mean(), 0.5 / (1 - labels[~held].mean())) * ~held
     squares, offset = np.zeros(BUCKETS), 0.0
     for _ in range(steps):
-        scores = np.bincount(rows, weights[buckets] * values, len(labels)) + offset
-        errors = balance * (1 / (1 + np.exp(-np.clip(scores, -30, 30))) - labels) / (~held).sum()
-        slopes = np.bincount(buckets, errors[rows] * values, BUCKETS) + decay * weights
+        errors = balance * (1 / (1 + np.exp(-np.clip(scores() + offset, -30, 30))) - labels) / (~held).sum()
+        slopes = sum(np.bincount(bucket, errors[row] * value, BUCKETS) for row, bucket, value in parts) / scale + decay * weights
         squares += slopes * slopes
-        weights -= rate * 0.01 * slopes / (np.sqrt(squares) + 1e-12)
+        weights -= rate * slopes / (np.sqrt(squares) + 1e-12)
         offset -= errors.sum()
-    scores = np.bincount(rows, weights[buckets] * values, len(labels))[held]
-    return np.append(weights / scale, calibrate(scores, labels[held]))
+    return np.append(weights / scale, calibrate(scores()[held], labels[held]))
 
 
 def calibrate(scores: np.ndarray, labels: np.ndarray, decay: float = 1e-3) -> tuple[float, float]:
