@@ -20,11 +20,11 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelens.llm.text import blocks
+from cinelens.llm.text import blocks, small_batches
 
 VOCABULARY = "word_bpe_49k.json"
 #: Distinct words that a task remembers; it then starts afresh.
-KNOWN_WORDS = 1 << 18
+KNOWN_WORDS = 1 << 17
 NO_RANK = np.int64(1 << 40)
 
 
@@ -188,6 +188,7 @@ def decode(bpe: Bpe, ids: str) -> Column:
 
 def encoded_document_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, and digests of its ids and of the decoded text."""
+    small_batches(spark)
     bpe = Bpe(vocabulary_path())
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", encode(bpe).alias("ids"))
     return docs.select("doc_id", "ids", decode(bpe, "ids").alias("decoded")).select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cinelens.llm.components import connected_components
 from cinelens.llm.labels import quoted
-from cinelens.llm.text import LOWER, SpanHashes, blocks, flat, mix, word_spans
+from cinelens.llm.text import LOWER, SpanHashes, blocks, flat, mix, small_batches, word_spans
 from cinelens.session import materialize
 
 #: Fingerprints of similar lines differ in so many bits at most.
@@ -238,4 +238,5 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that has a line left once repeated lines are removed from all."""
+    small_batches(spark)
     return without_repeated_lines(spark.read.parquet(f"{data_dir}/documents.parquet"))

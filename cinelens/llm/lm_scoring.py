@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cinelens.llm.labels import id_fold
 from cinelens.llm.tables import Lookup, Tally
-from cinelens.llm.text import IS_SPACE, LOWER, SpanHashes, blocks, flat, per_text, word_spans
+from cinelens.llm.text import IS_SPACE, LOWER, SpanHashes, blocks, flat, per_text, small_batches, word_spans
 from cinelens.session import materialize
 
 #: Bytes of context.
@@ -210,6 +210,7 @@ SCORED = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("gain",
 
 def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model score of every document, by a model that never saw the held-out fold."""
+    small_batches(spark)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text") \
         .withColumn("held_out", id_fold("doc_id", FOLDS) == HELD_OUT_FOLD)
     training = docs.where("not held_out")

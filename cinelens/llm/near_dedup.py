@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from cinelens.llm.components import connected_components, merge
+from cinelens.llm.text import small_batches
 from cinelens.session import materialize
 
 SHINGLE_WORDS = 4
@@ -173,6 +174,7 @@ def near_duplicate_groups(
 
 def document_fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint (16 hexadecimal digits) and near-duplicate group of every document."""
+    small_batches(spark)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     groups = near_duplicate_groups(docs)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelens.llm.labels import is_held_out, labelled_sample, quoted
-from cinelens.llm.text import IS_LEAD, IS_SPACE, SpanHashes, blocks, flat, mix, per_text, span_sums, word_spans
+from cinelens.llm.text import IS_LEAD, IS_SPACE, SpanHashes, blocks, flat, mix, per_text, small_batches, span_sums, word_spans
 
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
@@ -205,6 +205,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> np.
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
+    small_batches(spark)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     return docs.select("doc_id", rules(fit_quality(docs, labels)).alias("r"), is_held_out().alias("held_out")) \

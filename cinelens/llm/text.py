@@ -14,7 +14,10 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
+#: Rows that Spark hands to Python at once.  Texts are long, and a task holds a few batches.
+BATCH_TEXTS = 1000
 #: Bytes of text that one round of numpy calls covers; a longer text is a block of its own.
 BLOCK_BYTES = 1 << 20
 
@@ -27,6 +30,11 @@ IS_LEAD = (np.arange(256) & 0xC0) != 0x80
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let this session hand texts to Python in small batches, which bounds a task's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_TEXTS))
+
+
 def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """Cut an array of texts into slices of at most ``size`` bytes (one text at least);
     null texts count as empty."""
@@ -70,7 +78,6 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, bounds)
 
 
-@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     tables = []
     for base in (BASE, pow(BASE, -1, 1 << 64)):
@@ -80,6 +87,9 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(tables)
 
 
+_block_powers = lru_cache(maxsize=1)(_powers)  # longer texts are rare: their powers aren't kept
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values over the whole word."""
     values = values ^ (values >> np.uint64(32))
@@ -92,8 +102,7 @@ class SpanHashes:
     equal bytes have equal hashes, wherever they lie."""
 
     def __init__(self, data: np.ndarray) -> None:
-        size = max(BLOCK_BYTES, 1 << int(len(data)).bit_length()) + 1
-        powers, self._inverse = _powers(size)
+        powers, self._inverse = _block_powers(BLOCK_BYTES + 1) if len(data) <= BLOCK_BYTES else _powers(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:len(data)], out=self._sums[1:])
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cinelens.llm.labels import is_held_out, labelled_sample
 from cinelens.llm.quality_rules import calibrate
 from cinelens.llm.tables import Lookup, distinct
-from cinelens.llm.text import LOWER, SpanHashes, blocks, flat, mix, word_spans
+from cinelens.llm.text import LOWER, SpanHashes, blocks, flat, mix, small_batches, word_spans
 
 #: Labelled documents that the word weights are learnt from at most.
 FIT_ROWS = 12_000
@@ -199,6 +199,7 @@ def toxicity(model: ToxicityModel, text: str = "text") -> Column:
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score, prediction and number of toxic passages for every document."""
+    small_batches(spark)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     model = fit_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     found = docs.select("doc_id", is_held_out().alias("held_out"), toxicity(model).alias("t"))

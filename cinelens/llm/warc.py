@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelens.llm.text import small_batches
 from cinelens.session import materialize, work_path
 
 #: A file is closed once it holds so many compressed bytes.
@@ -186,6 +187,7 @@ def read_archives(manifest: DataFrame, folder: str, payloads: bool = True) -> Da
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every page to WARC files in the shared work folder and read the records back."""
+    small_batches(spark)
     folder = work_path(spark, "archives", unique=True)
     folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
     manifest = write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), folder)
