@@ -45,10 +45,19 @@ def line_prints(texts: pa.Array) -> pa.Array:
         words = SpanHashes(data).of(starts, ends)
         place = np.arange(len(words)) - np.repeat(first, sizes)
         keys = np.add.reduceat(mix(words + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), first) if len(first) else words
+        # Each word has one vote: one that fills half of a line would settle every bit.
+        line = np.repeat(np.arange(len(first)), sizes)
+        salted = words ^ mix(line.astype(np.uint64) + np.uint64(1))
+        order = np.argsort(salted)
+        votes = np.ones(len(words), bool)
+        votes[order[1:][salted[order[1:]] == salted[order[:-1]]]] = False
+        voters, line = words[votes], line[votes]
+        start = np.searchsorted(line, np.arange(len(first)))
+        most = np.diff(start, append=len(voters))
         prints = np.zeros(len(first), np.uint64)
         for bit in range(64 if len(first) else 0):
-            ones = np.add.reduceat((words >> np.uint64(bit)).astype(np.uint8) & 1, first, dtype=np.int32)
-            prints |= (2 * ones > sizes).astype(np.uint64) << np.uint64(bit)
+            ones = np.add.reduceat((voters >> np.uint64(bit)).astype(np.uint8) & 1, start, dtype=np.int32)
+            prints |= (2 * ones > most).astype(np.uint64) << np.uint64(bit)
         lines = pa.StructArray.from_arrays([
             pa.array(line_of[first].astype(np.int32)), pa.array(keys.view(np.int64)), pa.array(prints.view(np.int64)),
             pa.array(sizes.astype(np.int32))], ["line", "key", "print", "n_words"])
@@ -130,8 +139,15 @@ def _links(rows: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int]]:
     connected already aren't compared."""
     prints = np.array([p for _, p, _ in rows], np.int64).view(np.uint64)
     group = np.arange(len(rows))
+    bytes_ = np.stack([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for *_, text in rows])
+    sizes = bytes_.sum(axis=1)
     for i in range(len(rows) - 1):
         near = np.flatnonzero(np.bitwise_count(prints[i + 1:] ^ prints[i]) <= MAX_BITS) + i + 1
+        near = near[group[near] != group[i]]
+        # Every edit removes one surplus byte at most.
+        surplus = np.maximum(bytes_[near] - bytes_[i], 0).sum(axis=1)
+        surplus = np.maximum(surplus, surplus + sizes[i] - sizes[near])
+        near = near[surplus <= (1 - MIN_SIMILARITY) * np.maximum(sizes[near], sizes[i]) + 1e-9]
         while len(near := near[group[near] != group[i]]):
             j, near = near[0], near[1:]
             if similar(rows[i][2], rows[j][2]):
