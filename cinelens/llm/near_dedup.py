@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from cinelens.llm.components import connected_components, merge
+from cinelens.llm.labels import quoted
 from cinelens.llm.text import small_batches
 from cinelens.session import materialize
 
@@ -186,4 +187,4 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     or go together."""
     groups = near_duplicate_groups(docs)
     dropped = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(dropped, "doc_id", "left_anti").select(*map(quoted, docs.columns))
