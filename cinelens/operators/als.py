@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from cinelens.operators.blocks import DotScorer, blocked_top_k
 
 
+# User and movie blocks of a model; raise it for logs of many billions of rows.
+NUM_BLOCKS = 16
+
+
 @dataclass(frozen=True)
 class AlsParams:
     """Model settings; the defaults are the recommender's."""
@@ -24,16 +28,16 @@ class AlsParams:
     max_iter: int = 20
     reg_param: float = 0.01
     seed: int = 42
-    num_blocks: int | None = None
+    num_blocks: int = NUM_BLOCKS
     checkpoint_interval: int = 10
 
 
 def train(ratings: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
     """Fit signed explicit-feedback factors to (user_id, movie_id, rating).
 
-    Ids must fit in 32 bits (ALS rejects wider ones).  User and movie blocks
-    default to the session's parallelism, so every core works on each
-    half-iteration.  With a checkpoint folder set on the session, ALS cuts
+    Ids must fit in 32 bits (ALS rejects wider ones).  The number of user and
+    movie blocks changes the fitted model slightly, so it is a fixed parameter:
+    the same data and seed give the same model on any cluster.  With a checkpoint folder set on the session, ALS cuts
     its lineage every ``checkpoint_interval`` iterations.
     """
     als = ALS(
@@ -49,8 +53,7 @@ def train(ratings: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
         coldStartStrategy="drop",
         checkpointInterval=params.checkpoint_interval,
     )
-    blocks = params.num_blocks or ratings.sparkSession.sparkContext.defaultParallelism
-    als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
+    als = als.setNumUserBlocks(params.num_blocks).setNumItemBlocks(params.num_blocks)
     return als.fit(ratings.select("user_id", "movie_id", "rating"))
 
 

@@ -35,8 +35,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CANDIDATE_SCHEMA = "qid bigint, iid bigint, score double"
 # Rows per block of each side when block counts are derived from the data.
-QUERY_ROWS_PER_BLOCK = 20_000
-ITEM_ROWS_PER_BLOCK = 50_000
+QUERY_ROWS_PER_BLOCK = 5_000
+ITEM_ROWS_PER_BLOCK = 25_000
 # Largest score matrix (queries x items) one task holds at a time.
 SCORE_BUDGET = 4_000_000
 

@@ -104,12 +104,13 @@ def user_content_profiles(centered: DataFrame, features: DataFrame) -> DataFrame
     """user_id, tag_id, weight: the mean over a user's featured movies of the
     centred rating times the tag relevance.
 
-    Each movie counts once even when it has several feature records.  The
-    per-tag terms are aggregated partially before the shuffle on (user, tag).
+    Each movie counts once even when it has several feature records.  Rows
+    move to their user's partition before the tags are unfolded, so no row per
+    rating and tag is shuffled.
     """
     featured = features.select("movie_id", "tags").dropDuplicates(["movie_id"])
     terms = centered.select("user_id", "movie_id", "rating").join(featured, "movie_id")
-    flat = terms.select("user_id", "rating", F.inline("tags"))
+    flat = terms.repartition("user_id").select("user_id", "rating", F.inline("tags"))
     return flat.groupBy("user_id", "tag_id").agg(
         F.avg(F.col("rating") * F.col("relevance")).alias("weight")
     )

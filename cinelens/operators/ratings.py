@@ -139,7 +139,9 @@ def with_user_means(ratings: DataFrame, means: DataFrame,
         "mean",
         F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(rows_per_split))).cast("int").alias("splits"),
     )
-    hot = splits.where(F.col("splits") > 1).select("user_id", "splits")
+    # The hot list keeps the mean and hands it to its rows: it then has the columns of the
+    # full table, and Spark reads and shuffles the ratings for both only once.
+    hot = splits.where(F.col("splits") > 1).withColumnRenamed("mean", "hot_mean")
     salted = ratings.join(F.broadcast(hot), "user_id", "left").withColumn(
         "salt",
         F.when(F.col("splits").isNull(), F.lit(0))
@@ -149,7 +151,8 @@ def with_user_means(ratings: DataFrame, means: DataFrame,
     keyed = splits.select(
         "user_id", "mean", F.explode(F.sequence(F.lit(0), F.col("splits") - 1)).alias("salt")
     )
-    return salted.join(keyed, ["user_id", "salt"]).drop("salt")
+    joined = salted.join(keyed, ["user_id", "salt"])
+    return joined.withColumn("mean", F.coalesce("hot_mean", "mean")).drop("salt", "hot_mean")
 
 
 def center_ratings(ratings: DataFrame, means: DataFrame | None = None) -> DataFrame:

@@ -165,9 +165,10 @@ def movie_mean_predictions(ratings: DataFrame) -> DataFrame:
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows against the training mean of their movie."""
     train, test = _sides(_split(spark, data_dir))
-    predicted = test.select("user_id", "movie_id").join(movie_mean_predictions(train), "movie_id")
-    return als.prediction_errors(test, predicted).select(
-        "user_id", "movie_id", "actual", "predicted", "sq_err"
+    scored = test.join(movie_mean_predictions(train), "movie_id")
+    return scored.select(
+        "user_id", "movie_id", F.col("rating").alias("actual"), F.col("prediction").alias("predicted"),
+        F.pow(F.col("rating") - F.col("prediction"), 2).alias("sq_err"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from cinelens.operators import features as feat
 from cinelens.operators import ratings as rt
 from cinelens.session import materialize, work_path
-from cinelens.sources.sinks import SnapshotTable, read_quarantine, read_valid_log, write_checked_log
+from cinelens.sources.sinks import SnapshotTable, read_valid_log, write_checked_log
 from cinelens.sources.tables import TableSet
 
 CURRENT_SCHEMA = T.StructType(
@@ -64,10 +64,8 @@ def load_rating_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rejected log rows with their reason (from the checked table)."""
-    root = checked_log_path(spark, data_dir)
-    write_checked_log(TableSet(spark, data_dir).rating_log, root)
-    return read_quarantine(spark, root)
+    """The rejected log rows with their reason."""
+    return rt.quarantine_rows(TableSet(spark, data_dir).rating_log)
 
 
 def merge_log_into(table: SnapshotTable, rows: DataFrame) -> int:
@@ -144,10 +142,11 @@ def ratings_with_features(spark: SparkSession, data_dir: str,
                           user_id: int | None = None) -> DataFrame:
     """Every current rating (or one user's, with ``user_id``) with its features."""
     ratings = rt.user_ratings(current(spark, data_dir), user_id)
-    return feat.ratings_with_features(ratings, features(spark, data_dir))
+    # A written side lets adaptive execution split the join at a movie with very many ratings.
+    return feat.ratings_with_features(ratings, materialize(features(spark, data_dir), "movie_features"))
 
 
 def user_content_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     centered = rt.center_ratings(current(spark, data_dir))
-    return feat.user_content_profiles(centered, features(spark, data_dir))
+    return feat.user_content_profiles(centered, materialize(features(spark, data_dir), "movie_features"))
 

@@ -76,6 +76,16 @@ def neighbor_liked_movies(spark: SparkSession, data_dir: str, k: int = NEIGHBORS
     return ts.neighbor_liked_movies(ts.nearest_users(targets, tastes, k), liked)
 
 
+def knn_recommend_ranked(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> DataFrame:
+    """The movies liked by each new user's neighbours, best supported first."""
+    ratings = current_once(spark, data_dir)
+    genres = _genres(spark, data_dir)
+    liked = _liked_once(ratings)
+    targets = profile_tastes(profile_rows(spark, data_dir, ratings), genres)
+    nearest = ts.nearest_users(targets, ts.tastes_from_liked(liked, genres, unique_pairs=True), k)
+    return ts.ranked_neighbor_movies(nearest, liked, TableSet(spark, data_dir).movie_catalog)
+
+
 def _recommend(spark: SparkSession, data_dir: str, ratings: DataFrame, profile: DataFrame,
                unseen: bool = False) -> DataFrame:
     """Neighbour recommendations for the users of ``profile``; with ``unseen``

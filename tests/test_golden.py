@@ -160,3 +160,15 @@ def test_mse_of_nothing_is_null(spark, tables):
 def test_movie_titles_and_years(tables):
     rows = by_key(feat.catalog_titles(tables["catalog"]), "movie_id", "year")
     assert rows[1] == 1990 and rows[2] == 1991
+
+
+def test_neighbor_movies_are_ranked_by_support(spark):
+    neighbors = spark.createDataFrame([(1, 10, 0.9), (1, 11, 0.5), (1, 12, 0.4)], "user_id long, neighbor_id long, similarity double")
+    liked = spark.createDataFrame([(10, 5), (11, 6), (12, 6), (11, 7), (12, 7), (10, 9)], "user_id long, movie_id long")
+    catalog = spark.createDataFrame([(5, "e"), (6, "f"), (7, "g")], "movie_id long, title string")
+    ranked = ts.ranked_neighbor_movies(neighbors, liked, catalog).orderBy("rank").collect()
+    assert [tuple(r) for r in ranked] == [(1, 1, 6, "f", 2, 0.9), (1, 2, 7, "g", 2, 0.9), (1, 3, 5, "e", 1, 0.9)]
+
+
+def test_factor_blocks_do_not_follow_the_cluster():
+    assert als.AlsParams().num_blocks == als.NUM_BLOCKS
