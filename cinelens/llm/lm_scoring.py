@@ -117,9 +117,9 @@ class ByteModel:
                 left = 1 - np.bincount(of, shorter)
                 escape = (1 - np.bincount(of, chance)) / np.maximum(left, 1e-9)
                 contexts.append(context | (np.uint64(k) << TAG))
-                escapes.append(np.log10(escape))
+                escapes.append(np.log10(escape).astype(np.float32))
             keys.append(gram | (np.uint64(k) << TAG))
-            logs.append(np.log10(chance))
+            logs.append(np.log10(chance).astype(np.float32))
             known, counts_below, chance_below = gram, n, chance
         none = [np.zeros(0, np.uint64)]
         self.chances = Lookup(np.concatenate(keys or none), np.concatenate(logs or [np.zeros(0)]))

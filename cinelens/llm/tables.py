@@ -66,6 +66,13 @@ class Lookup:
             keys, values = keys[~placed], values[~placed]
             self._tries += 1
 
+    def __getstate__(self) -> tuple[np.ndarray, np.ndarray]:
+        held = self._keys != FREE  # tasks get the entries only and deal them out again
+        return self._keys[held], self._values[held]
+
+    def __setstate__(self, entries: tuple[np.ndarray, np.ndarray]) -> None:
+        self.__init__(*entries)
+
     def _slots(self, keys: np.ndarray, attempt: int) -> np.ndarray:
         factor = np.uint64((0x9E3779B97F4A7C15 + 0x5851F42D4C957F2E * attempt) % (1 << 64) | 1)
         return ((keys ^ (keys >> np.uint64(29))) * factor) >> np.uint64(64 - self._bits)
