@@ -186,19 +186,32 @@ def decode(bpe: Bpe, ids: str) -> Column:
     return F.arrow_udf(bpe.decode, "string")(F.col(ids))
 
 
+def encode_and_decode(bpe: Bpe, text: str = "text") -> Column:
+    """Struct column with the token ``ids`` of a text column and the ``decoded`` text.
+
+    Both come from one call: a second one would need a second Python worker for
+    each task, and send the ids there and back."""
+
+    def of(texts: pa.Array) -> pa.Array:
+        ids = bpe.encode(texts)
+        return pa.StructArray.from_arrays([ids, bpe.decode(ids)], ["ids", "decoded"])
+
+    return F.arrow_udf(of, "ids array<int>, decoded string")(F.col(text))
+
+
 def encoded_document_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, and digests of its ids and of the decoded text."""
     small_batches(spark)
-    bpe = Bpe(vocabulary_path())
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", encode(bpe).alias("ids"))
-    return docs.select("doc_id", "ids", decode(bpe, "ids").alias("decoded")).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return docs.select("doc_id", encode_and_decode(Bpe(vocabulary_path())).alias("t")).select(
+        "doc_id", F.size("t.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("t.ids", " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("t.decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def encode_documents(docs: DataFrame, bpe: Bpe) -> DataFrame:
     """Documents with their token ids, their number, and the text that these decode to.
     Columns that already have these names are replaced."""
-    return docs.withColumn("token_ids", encode(bpe)).withColumn("n_tokens", F.size("token_ids")) \
-        .withColumn("decoded", decode(bpe, "token_ids"))
+    found = docs.withColumn("encoded text", encode_and_decode(bpe))
+    return found.withColumns({"token_ids": F.col("encoded text")["ids"], "n_tokens": F.size(F.col("encoded text")["ids"]),
+                              "decoded": F.col("encoded text")["decoded"]}).drop("encoded text")
