@@ -39,11 +39,6 @@ def checked_log_path(spark: SparkSession, data_dir: str) -> str:
     return work_path(spark, "checked_log", folder_tag(data_dir), unique=True)
 
 
-def ratings_table(spark: SparkSession, data_dir: str) -> SnapshotTable:
-    return SnapshotTable(spark, work_path(spark, "current_ratings", folder_tag(data_dir)),
-                         CURRENT_SCHEMA)
-
-
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current ratings as a plan over the raw log (no table written)."""
     return rt.current_ratings(TableSet(spark, data_dir).rating_log)
@@ -78,10 +73,15 @@ def merge_log_into(table: SnapshotTable, rows: DataFrame) -> int:
     return version
 
 
-def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_ratings(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """Merge the validated log into the ratings table and return the table:
-    user_id, movie_id, rating, rated_at."""
-    table = ratings_table(spark, data_dir)
+    user_id, movie_id, rating, rated_at.
+
+    ``table_root`` is the table's lasting folder: each run, in any session, merges
+    its log into what earlier runs left there.  Without it the table starts empty
+    in a new work folder."""
+    root = table_root or work_path(spark, "current_ratings", unique=True)
+    table = SnapshotTable(spark, root, CURRENT_SCHEMA)
     version = merge_log_into(table, TableSet(spark, data_dir).rating_log)
     return table.read(version).select("user_id", "movie_id", "rating", "rated_at")
 

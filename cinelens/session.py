@@ -25,6 +25,9 @@ DEFAULT_CONF = {
 }
 
 
+_copies: list[str] = []
+
+
 def build_session(
     app_name: str = "cinelens",
     master: str | None = None,
@@ -78,5 +81,19 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_path(spark, "materialized", name, unique=True)
+    _copies.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def release_copies(spark: SparkSession) -> int:
+    """Delete the copies that ``materialize`` wrote in this process, and return their number.
+
+    Results that aren't written yet may still read them, so call this once the
+    results of all jobs are written.
+    """
+    paths, _copies[:] = list(_copies), []
+    for path in paths:
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+    return len(paths)

@@ -39,7 +39,13 @@ COUNTS_SCHEMA = T.StructType(
 )
 
 
-def read_log_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+# New files that one batch takes at most.  Each batch writes its whole table anew, so few large
+# batches cost less than many small ones.
+FILES_PER_BATCH = 1000
+
+
+def read_log_stream(spark: SparkSession, landing_dir: str,
+                    files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The landing folder as a stream of log rows, oldest files first."""
     return (
         spark.readStream.schema(SCHEMAS["rating_log"])
@@ -72,7 +78,7 @@ class _UpsertBatch:
 
 def start_current_ratings_stream(spark: SparkSession, landing_dir: str, table_root: str,
                                  quarantine_root: str, checkpoint_dir: str, *,
-                                 files_per_batch: int = 1,
+                                 files_per_batch: int = FILES_PER_BATCH,
                                  available_now: bool = True) -> StreamingQuery:
     """Start the upsert stream; with ``available_now`` it stops once the
     files present at start are consumed."""
@@ -108,7 +114,7 @@ class _WriteCounts:
 
 
 def start_rating_counts_stream(spark: SparkSession, landing_dir: str, table_root: str,
-                               checkpoint_dir: str, *, files_per_batch: int = 1,
+                               checkpoint_dir: str, *, files_per_batch: int = FILES_PER_BATCH,
                                available_now: bool = True) -> StreamingQuery:
     """Distinct raters per movie over the valid log rows of the stream.
 
