@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations, groupby
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -12,25 +12,29 @@ from pyspark.sql import functions as F
 
 from cinelens.llm.components import connected_components
 from cinelens.llm.labels import quoted
-from cinelens.llm.text import LOWER, SpanHashes, blocks, flat, mix, small_batches, word_spans
+from cinelens.llm.text import BASE, LOWER, SpanHashes, blocks, flat, mix, small_batches, word_spans
 from cinelens.session import materialize
 
-#: Fingerprints of similar lines differ in so many bits at most.
-MAX_BITS = 3
-#: Blocks that a fingerprint is cut into.  Two of them agree if MAX_BITS bits differ, wherever these lie.
-BITS = (13, 13, 13, 13, 12)
+#: Words drawn from each line, each by another order of all words.  Long words come first more often,
+#: so two lines draw the same word about as often as they share bytes.
+DRAWS = 16
+#: Lines are compared if they agree in all draws of one set: these, counted from any draw on.
+DRAW_SET = (0, 1, 3, 7)
+#: Lines of few words lose more of them by one change, so smaller sets count for them too.
+SHORT_LINE, SHORT_SET = 12, (0, 1, 3)
 MIN_SIMILARITY = 0.8
 #: Shorter lines are only compared exactly.
 MIN_WORDS = 5
 #: Lines of one block value that are compared in one piece.
 TILE_ROWS = 4096
 
-LINE = "line int, key long, print long, n_words int"
+FACTORS = mix(np.arange(1, DRAWS + 1, dtype=np.uint64) * np.uint64(BASE)) | np.uint64(1)
+LINE = "line int, key long, draws array<int>, n_words int"
 
 
 def line_prints(texts: pa.Array) -> pa.Array:
-    """For each text its lines that hold a word: number, hash and SimHash fingerprint of the
-    normalised line (A-Z lower-cased, words joined by one space), and number of words."""
+    """For each text its lines that hold a word: number, hash of the normalised
+    line (A-Z lower-cased, words joined by one space), words drawn from it, and number of words."""
     parts = []
     for block in blocks(texts):
         data, bounds = flat(block)
@@ -45,26 +49,19 @@ def line_prints(texts: pa.Array) -> pa.Array:
         words = SpanHashes(data).of(starts, ends)
         place = np.arange(len(words)) - np.repeat(first, sizes)
         keys = np.add.reduceat(mix(words + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), first) if len(first) else words
-        # Each word has one vote: one that fills half of a line would settle every bit.
-        line = np.repeat(np.arange(len(first)), sizes)
-        salted = words ^ mix(line.astype(np.uint64) + np.uint64(1))
-        order = np.argsort(salted)
-        votes = np.ones(len(words), bool)
-        votes[order[1:][salted[order[1:]] == salted[order[:-1]]]] = False
-        voters, line = words[votes], line[votes]
-        start = np.searchsorted(line, np.arange(len(first)))
-        most = np.diff(start, append=len(voters))
-        prints = np.zeros(len(first), np.uint64)
-        for bit in range(64 if len(first) else 0):
-            ones = np.add.reduceat((voters >> np.uint64(bit)).astype(np.uint8) & 1, start, dtype=np.int32)
-            prints |= (2 * ones > most).astype(np.uint64) << np.uint64(bit)
+        draws = np.zeros((len(first), DRAWS), np.float32)
+        share = (1 / (ends - starts)).astype(np.float32)
+        for n in range(DRAWS if len(first) else 0):
+            rank = (words * FACTORS[n] >> np.uint64(40)).astype(np.float32) + np.float32(1)
+            draws[:, n] = np.minimum.reduceat(rank * share, first)
+        drawn = pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1, dtype=np.int32) * DRAWS), pa.array(draws.view(np.int32).ravel()))
         lines = pa.StructArray.from_arrays([
-            pa.array(line_of[first].astype(np.int32)), pa.array(keys.view(np.int64)), pa.array(prints.view(np.int64)),
-            pa.array(sizes.astype(np.int32))], ["line", "key", "print", "n_words"])
+            pa.array(line_of[first].astype(np.int32)), pa.array(keys.view(np.int64)), drawn,
+            pa.array(sizes.astype(np.int32))], ["line", "key", "draws", "n_words"])
         cuts = np.searchsorted(text_of[first], np.arange(len(block) + 1)).astype(np.int32)
         parts.append(pa.ListArray.from_arrays(pa.array(cuts), lines))
     return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.struct(
-        [("line", pa.int32()), ("key", pa.int64()), ("print", pa.int64()), ("n_words", pa.int32())])))
+        [("line", pa.int32()), ("key", pa.int64()), ("draws", pa.list_(pa.int32())), ("n_words", pa.int32())])))
 
 
 def distance(a: bytes, b: bytes) -> int:
@@ -96,80 +93,57 @@ def similar(a: bytes, b: bytes, at_least: float = MIN_SIMILARITY) -> bool:
     return abs(len(a) - len(b)) <= most and distance(a, b) <= most
 
 
-def _block_values() -> Column:
-    """One number for each pair of blocks, made of the pair and what the blocks hold."""
-    starts = np.append(0, np.cumsum(BITS)).tolist()
-    held = [F.shiftrightunsigned("print", starts[i]).bitwiseAND(F.lit((1 << size) - 1)) for i, size in enumerate(BITS)]
-    return F.array(*(F.shiftleft(F.shiftleft(held[i], 13).bitwiseOR(held[j]), 4).bitwiseOR(F.lit(n))
-                     for n, (i, j) in enumerate(combinations(range(len(BITS)), 2))))
-
-
-def _with_neighbours(prints: DataFrame) -> DataFrame:
-    """Those of the distinct fingerprints that have another one within MAX_BITS bits."""
-
-    def near(bucket: np.ndarray, prints: np.ndarray) -> np.ndarray:
-        found = np.zeros(len(prints), bool)
-        left = np.arange(len(prints))
-        shift = 1
-        while len(left := left[left + shift < len(prints)]):
-            left = left[bucket[left] == bucket[left + shift]]
-            # Only pairs with a fingerprint that has no neighbour yet are worth a look.
-            open_ = left[~(found[left] & found[left + shift])]
-            hit = open_[np.bitwise_count(prints[open_] ^ prints[open_ + shift]) <= MAX_BITS]
-            found[hit] = found[hit + shift] = True
-            shift += 1
-        return prints[found]
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, held = np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        for batch in batches:
-            bucket = np.append(bucket, batch.column(0).to_numpy())
-            held = np.append(held, batch.column(1).to_numpy().view(np.uint64))
-            whole = np.searchsorted(bucket, bucket[-1]) if len(bucket) else 0  # the last one may go on
-            yield pa.record_batch({"print": near(bucket[:whole], held[:whole]).view(np.int64)})
-            bucket, held = bucket[whole:], held[whole:]
-        yield pa.record_batch({"print": near(bucket, held).view(np.int64)})
-
-    dealt = prints.select(F.explode(_block_values()).alias("bucket"), "print")
-    return dealt.repartition("bucket").sortWithinPartitions("bucket", "print").mapInArrow(mark, "print long").distinct()
-
-
-def _links(rows: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int]]:
-    """Links between lines ``(key, print, text)`` that connect all similar ones; lines that are
+def _buckets() -> Column:
+    """One number for each set of draws, made of the set and the words drawn."""
+
+    def of(draws: tuple[int, ...]) -> Column:
+        return F.array(*(F.xxhash64(F.lit(n), *(F.col("draws")[(n + i) % DRAWS] for i in draws)) for n in range(DRAWS)))
+
+    return F.when(F.col("n_words") <= SHORT_LINE, F.concat(of(DRAW_SET), of(SHORT_SET))).otherwise(of(DRAW_SET))
+
+
+def shared_buckets(lines: DataFrame) -> DataFrame:
+    """For each of the distinct lines ``(key, draws, n_words)`` that has company the buckets to
+    compare it in, with their sizes.  Of buckets that hold the same lines one is enough."""
+    dealt = lines.select(F.explode(_buckets()).alias("bucket"), "key")
+    sizes = dealt.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("key")).alias("held")).where("size > 1")
+    sizes = materialize(sizes.groupBy("held", "size").agg(F.min("bucket").alias("bucket")).select("bucket", "size"), "line_buckets")
+    return dealt.join(sizes, "bucket").groupBy("key").agg(F.collect_list(F.struct("bucket", "size")).alias("buckets"))
+
+
+def _links(rows: list[tuple]) -> Iterator[tuple[int, int]]:
+    """Links between lines ``(key, ..., text)`` that connect all similar ones; lines that are
     connected already aren't compared."""
-    prints = np.array([p for _, p, _ in rows], np.int64).view(np.uint64)
     group = np.arange(len(rows))
     bytes_ = np.stack([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for *_, text in rows])
     sizes = bytes_.sum(axis=1)
     for i in range(len(rows) - 1):
-        near = np.flatnonzero(np.bitwise_count(prints[i + 1:] ^ prints[i]) <= MAX_BITS) + i + 1
-        near = near[group[near] != group[i]]
+        near = np.flatnonzero(group[i + 1:] != group[i]) + i + 1
+        near = near[np.abs(sizes[near] - sizes[i]) <= (1 - MIN_SIMILARITY) * np.maximum(sizes[near], sizes[i]) + 1e-9]
         # Every edit removes one surplus byte at most.
         surplus = np.maximum(bytes_[near] - bytes_[i], 0).sum(axis=1)
         surplus = np.maximum(surplus, surplus + sizes[i] - sizes[near])
         near = near[surplus <= (1 - MIN_SIMILARITY) * np.maximum(sizes[near], sizes[i]) + 1e-9]
         while len(near := near[group[near] != group[i]]):
             j, near = near[0], near[1:]
-            if similar(rows[i][2], rows[j][2]):
+            if similar(rows[i][-1], rows[j][-1]):
                 group[group == group[j]] = group[i]
                 yield rows[i][0], rows[j][0]
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` that connect all distinct lines ``(key, print, text)`` of which the
-    fingerprints differ in MAX_BITS bits at most and the texts are similar."""
-    dealt = materialize(lines.select(F.explode(_block_values()).alias("bucket"), "key", "print", "text"), "line_blocks")
-    sizes = materialize(dealt.groupBy("bucket").count().where("count > 1"), "block_sizes")
-    tiles = F.ceil(F.col("count") / TILE_ROWS).cast("int")
-    tiled = dealt.join(sizes, "bucket").withColumn("tile", F.pmod(F.xxhash64("key"), tiles).cast("int")) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    tiled = tiled.select("bucket", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "key", "print", "text")
+    """Links ``(a, b)`` that connect all distinct lines ``(key, text, buckets)`` that share a
+    bucket and are similar."""
+    tiles = F.ceil(F.col("b.size") / TILE_ROWS).cast("int")
+    tiled = lines.select("key", F.col("text").cast("binary").alias("text"), F.explode("buckets").alias("b")) \
+        .withColumn("tile", F.pmod(F.xxhash64("key"), tiles).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    tiled = tiled.select("key", "b.bucket", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "text")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         found: list[tuple[int, int]] = []
-        for _, group in groupby(rows, key=lambda row: row[:3]):
-            found += _links([(key, print_, text.encode()) for *_, key, print_, text in group])
+        for _, group in groupby(rows, key=lambda row: row[1:4]):
+            found += _links(list(group))
             if len(found) > 10_000:
                 yield pa.record_batch(list(map(pa.array, zip(*found))), ["a", "b"])
                 found = []
@@ -211,16 +185,16 @@ def repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     hashed = docs.select("doc_id", F.col(text).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     lines = hashed.select("doc_id", "text_hash", F.explode(F.arrow_udf(line_prints, f"array<struct<{LINE}>>")("text")).alias("l"))
-    lines = materialize(lines.select(F.struct("doc_id", "text_hash", "l.line").alias("at"), "l.key", "l.print", "l.n_words"), "lines")
+    lines = materialize(lines.select(F.struct("doc_id", "text_hash", "l.line").alias("at"), "l.key", "l.draws", "l.n_words"), "lines")
     long_ = lines.where(F.col("n_words") >= MIN_WORDS)
-    distinct = materialize(long_.groupBy("key").agg(F.min("print").alias("print"), F.min("at").alias("at")), "distinct_lines")
-    close = materialize(_with_neighbours(distinct.select("print").distinct()).union(
-        distinct.groupBy("print").count().where("count > 1").select("print")).distinct(), "close_prints")
-    picked = distinct.join(close, "print").groupBy("at.doc_id", "at.text_hash").agg(
-        F.sort_array(F.collect_list(F.struct("at.line", "key", "print"))).alias("picked"))
+    distinct = materialize(long_.groupBy("key").agg(
+        F.first("draws").alias("draws"), F.first("n_words").alias("n_words"), F.min("at").alias("at")), "distinct_lines")
+    close = materialize(shared_buckets(distinct), "close_lines")
+    picked = distinct.join(close, "key").groupBy("at.doc_id", "at.text_hash").agg(
+        F.sort_array(F.collect_list(F.struct("at.line", "key", "buckets"))).alias("picked"))
     picked = _same_text(hashed, picked, "inner")
     texts = F.arrow_udf(_pick_lines, "array<string>")("text", F.col("picked.line"))
-    picked = picked.select(F.explode(F.arrays_zip("picked", texts.alias("text"))).alias("p")).select("p.picked.key", "p.picked.print", "p.text")
+    picked = picked.select(F.explode(F.arrays_zip("picked", texts.alias("text"))).alias("p")).select("p.picked.key", "p.text", "p.picked.buckets")
     groups = materialize(connected_components(similar_lines(picked)), "line_groups")
     grouped = lines.join(groups, lines["key"] == groups["node"], "left").select("at", F.coalesce("root", "key").alias("group"))
     grouped = materialize(grouped, "grouped_lines")

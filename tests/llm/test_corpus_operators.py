@@ -67,6 +67,22 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     assert links == [(1, 2)]
 
 
+def test_most_slightly_changed_lines_are_found(spark):
+    draw = np.random.default_rng(4)
+    pairs = {}
+    for size in (5, 6, 8, 10, 20, 50):
+        for _ in range(60):
+            words = ["".join(draw.choice(list("abcdefghijklmnop"), draw.integers(2, 9))) for _ in range(size + 1)]
+            new, place = words.pop(), draw.integers(size)
+            pairs[len(pairs)] = size, " ".join(words), " ".join([*words[:place], new, *words[place + 1:]])
+    texts = [(2 * i + n, line) for i, (_, *lines) in pairs.items() for n, line in enumerate(lines)]
+    left = {r.doc_id for r in line_dedup.without_repeated_lines(documents(spark, texts)).collect()}
+    alike = pd.DataFrame([(size, line_dedup.similar(a.encode(), b.encode()), 2 * i + 1 not in left) for i, (size, a, b) in pairs.items()],
+                         columns=["size", "similar", "removed"])
+    assert not alike[~alike.similar].removed.any()
+    assert (alike[alike.similar].groupby("size").removed.mean() >= 0.9).all()
+
+
 def test_edit_distance():
     draw = np.random.default_rng(0)
     for _ in range(300):
