@@ -18,15 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelens.llm.labels import id_fold
-from cinelens.llm.tables import Lookup, Tally
+from cinelens.llm.tables import Lookup, Tally, distinct
 from cinelens.llm.text import IS_SPACE, LOWER, SpanHashes, blocks, flat, per_text, small_batches, word_spans
 from cinelens.session import materialize
 
 #: Bytes of context.
 ORDER = 6
-#: A trie node must hold at least this share of the training bytes, so that no order has more
-#: than 4,194,304 nodes and the trie can be sent to every task.
-NODE_SHARE = 1 / (1 << 22)
+#: Bytes with their whole context that make up this share of the training bytes are sent to every
+#: task, with their scores; all others are joined.
+NODE_SHARE = 1 / (1 << 23)
+#: Context bytes by which the trie is dealt out; the nodes of shorter contexts are sent to every part.
+SHARED_ORDER = 3
+#: Bytes with contexts of which a task builds a part of the trie at once, unless one short context has more.
+PART_GRAMS = 1 << 19
 #: So many of the most frequent words are sent to every task; the others are joined.
 HEAD_WORDS = 1 << 17
 COUNT_BLOCK = 1 << 20
@@ -98,7 +102,7 @@ class ByteModel:
         total = counts[order == 0].sum()
         self.unseen = float(-np.log10(total + SYMBOLS))
         keys, logs, contexts, escapes = [], [], [], []
-        known = counts_below = chance_below = np.zeros(0)
+        known = chance_below = np.zeros(0)
         for k, mask in enumerate(_masks()):
             at = np.flatnonzero(order == k)
             at = at[np.argsort(grams[at])]
@@ -109,9 +113,7 @@ class ByteModel:
                 chance = (n + 1) / (total + SYMBOLS)
             else:
                 context, of = np.unique(gram >> np.uint64(8), return_inverse=True)
-                # A context's own count includes followers that are too rare for a node.
-                there = np.minimum(np.searchsorted(known, context), len(known) - 1)
-                seen = np.maximum(np.bincount(of, n), np.where(known[there] == context, counts_below[there], 0))
+                seen = np.bincount(of, n)
                 chance = (n - 0.5) / seen[of]  # half a count of every follower is left for the escape
                 shorter = chance_below[np.searchsorted(known, gram & (mask >> np.uint64(8)))]
                 left = 1 - np.bincount(of, shorter)
@@ -120,7 +122,7 @@ class ByteModel:
                 escapes.append(np.log10(escape).astype(np.float32))
             keys.append(gram | (np.uint64(k) << TAG))
             logs.append(np.log10(chance).astype(np.float32))
-            known, counts_below, chance_below = gram, n, chance
+            known, chance_below = gram, chance
         none = [np.zeros(0, np.uint64)]
         self.chances = Lookup(np.concatenate(keys or none), np.concatenate(logs or [np.zeros(0)]))
         self.escapes = Lookup(np.concatenate(contexts or none), np.concatenate(escapes or [np.zeros(0)]))
@@ -142,15 +144,61 @@ class ByteModel:
         return scores
 
 
-def fit_bytes(counts: DataFrame) -> ByteModel:
-    """Build the trie from corpus counts."""
-    grams = counts.where("not is_word")
+def frequent_grams(counts: DataFrame) -> Lookup:
+    """Scores of the most frequent bytes with their whole contexts."""
+    grams = counts.where("not is_word").select("key", "n", F.shiftrightunsigned("key", 8).alias("context"))
     total = grams.agg(F.sum("n")).first()[0] or 0
-    orders = F.explode(F.array(*(F.struct(F.lit(k).alias("k"), F.col("key").bitwiseAND(F.lit(int(mask))).alias("gram"))
-                                 for k, mask in enumerate(_masks()))))
-    nodes = grams.select(orders.alias("node"), "n").groupBy("node.k", "node.gram").agg(F.sum("n").alias("n"))
-    table = nodes.where(F.col("n") >= total * NODE_SHARE).toArrow()
-    return ByteModel(table["k"].to_numpy(), table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy())
+    seen = grams.groupBy("context").agg(F.sum("n").alias("seen"))
+    table = grams.where(F.col("n") >= total * NODE_SHARE).join(seen, "context").select(
+        "key", F.log10((F.col("n") - 0.5) / F.col("seen")).cast("float").alias("score")).toArrow()
+    return Lookup(table["key"].to_numpy().view(np.uint64), table["score"].to_numpy())
+
+
+def gram_scores(counts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Scores ``(key, score)`` of the distinct ``wanted(key)`` by the whole trie.
+
+    All that the score of a byte depends on ends in the same context bytes, so each
+    part of the trie is built where the bytes that need it are.
+    """
+    grams = counts.where("not is_word").select("key", "n")
+    masks = _masks()
+    short = grams.groupBy(F.col("key").bitwiseAND(F.lit(int(masks[SHARED_ORDER - 1]))).alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    short = short["key"].to_numpy().view(np.uint64), short["n"].to_numpy()
+    shared = [distinct(short[0] & mask, short[1]) for mask in masks[:SHARED_ORDER]]
+
+    def score(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        known = n > 0
+        nodes = shared + [distinct(keys[known] & mask, n[known]) for mask in masks[SHARED_ORDER:]]
+        model = ByteModel(np.repeat(np.arange(len(nodes)), [len(k) for k, _ in nodes]), *map(np.concatenate, zip(*nodes)))
+        return pa.record_batch({"key": keys[~known].view(np.int64), "score": model.byte_scores(keys[~known])})
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append([c.to_numpy() for c in batch.columns])
+            size += batch.num_rows
+            if size >= PART_GRAMS:
+                context, keys, n = map(np.concatenate, zip(*held))
+                whole = np.searchsorted(context, context[-1])  # the last one may go on
+                if whole:
+                    yield score(keys[:whole].view(np.uint64), n[:whole])
+                held, size = [[context[whole:], keys[whole:], n[whole:]]], 0
+        if held:
+            _, keys, n = map(np.concatenate, zip(*held))
+            yield score(keys.view(np.uint64), n)
+
+    context = F.shiftrightunsigned("key", 8).bitwiseAND(F.lit((1 << 8 * SHARED_ORDER) - 1))
+    both = grams.union(wanted.select("key", F.lit(0).cast("long"))).select(context.alias("context"), "key", "n")
+    return both.repartition("context").sortWithinPartitions("context").mapInArrow(parts, "key long, score double")
+
+
+def _listed(keys: np.ndarray, text_of: np.ndarray, n_texts: int) -> pa.Array:
+    """For each text its distinct keys, and how often it has them."""
+    order = np.lexsort((keys, text_of))
+    keys, text_of = keys[order], text_of[order]
+    first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (text_of[1:] != text_of[:-1]))[:len(keys)])
+    links = pa.StructArray.from_arrays([pa.array(keys[first].view(np.int64)), pa.array(np.diff(first, append=len(keys)))], ["key", "times"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(text_of[first], np.arange(n_texts + 1)).astype(np.int32)), links)
 
 
 def score_documents(docs: DataFrame, counts: DataFrame, n_texts: int, keep: list[str], text: str = "text") -> DataFrame:
@@ -162,7 +210,7 @@ def score_documents(docs: DataFrame, counts: DataFrame, n_texts: int, keep: list
     probability of the text by the byte model).  Null texts count as empty; equal
     rows stay apart; without training texts every byte has the same probability.
     """
-    model = fit_bytes(counts)
+    frequent = frequent_grams(counts)
     words = counts.where("is_word").select(F.col("key").alias("word"), F.col("n").alias("c"))
     n_words, n_distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     tokens = n_words + n_texts
@@ -180,32 +228,37 @@ def score_documents(docs: DataFrame, counts: DataFrame, n_texts: int, keep: list
             hashes = SpanHashes(LOWER[data]).of(starts, ends)
             gain, found = gains.find(hashes)
             rare = np.flatnonzero(~found)
-            text_of = np.searchsorted(first_word, rare, side="right") - 1
-            rows = np.rec.fromarrays((text_of, hashes[rare].view(np.int64)))
-            rows, times = np.unique(rows, return_counts=True)
-            links = pa.StructArray.from_arrays([pa.array(rows["f1"]), pa.array(times)], ["word", "times"])
-            cuts = pa.array(np.searchsorted(rows["f0"], np.arange(len(block) + 1)).astype(np.int32))
+            chance, known = frequent.find(grams)
+            other = np.flatnonzero(~known)
             parts.append(pa.StructArray.from_arrays([
                 pa.array(np.diff(first_word) + 1), pa.array(per_text(found, first_word) + (n_texts > 0)),
-                pa.array(per_text(gain, first_word) + end_gain), pa.array(per_text(model.byte_scores(grams), first)),
-                pa.ListArray.from_arrays(cuts, links)], ["n_tokens", "n_known", "gain", "score", "rare"]))
+                pa.array(per_text(gain, first_word) + end_gain), pa.array(per_text(chance.astype(float), first)),
+                _listed(hashes[rare], np.searchsorted(first_word, rare, side="right") - 1, len(block)),
+                _listed(grams[other], np.searchsorted(first, other, side="right") - 1, len(block))],
+                ["n_tokens", "n_known", "gain", "score", "rare", "other"]))
         return pa.concat_arrays(parts) if parts else pa.array([], SCORED)
 
     scored = docs.select(F.struct(*keep).alias("row"), F.monotonically_increasing_id().alias("at"),
                          F.arrow_udf(score, SCORED_DDL)(F.col(text)).alias("s"))
     scored = materialize(scored, "scored_texts")
-    rare = scored.select("at", F.explode("s.rare").alias("rare")).select("at", "rare.word", "rare.times")
+    rare = scored.select("at", F.explode("s.rare").alias("rare")).select("at", F.col("rare.key").alias("word"), "rare.times")
     rare = rare.join(words, "word").groupBy("at").agg(
         F.sum("times").alias("known"), F.sum(F.col("times") * F.log10(F.col("c") + 1)).alias("more"))
-    return scored.join(rare, "at", "left").select(
+    other = scored.select("at", F.explode("s.other").alias("other")).select("at", "other.key", "other.times")
+    others = materialize(gram_scores(counts, other.select("key").distinct()), "gram_scores")
+    other = other.join(others, "key").groupBy("at").agg(F.sum(F.col("times") * F.col("score")).alias("lost"))
+    return scored.join(rare, "at", "left").join(other, "at", "left").select(
         "row.*", "s.n_tokens", (F.col("s.n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("s.gain") + F.coalesce("more", F.lit(0.0)) - F.col("s.n_tokens") * unit).alias("base_score"), "s.score")
+        (F.col("s.gain") + F.coalesce("more", F.lit(0.0)) - F.col("s.n_tokens") * unit).alias("base_score"),
+        (F.col("s.score") + F.coalesce("lost", F.lit(0.0))).alias("score"))
 
 
-SCORED_DDL = "n_tokens long, n_known long, gain double, score double, rare array<struct<word: long, times: long>>"
+SCORED_DDL = "n_tokens long, n_known long, gain double, score double, rare array<struct<key: long, times: long>>, " \
+    "other array<struct<key: long, times: long>>"
+LISTED = pa.list_(pa.struct([("key", pa.int64()), ("times", pa.int64())]))
 SCORED = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("gain", pa.float64()), ("score", pa.float64()),
-                    ("rare", pa.list_(pa.struct([("word", pa.int64()), ("times", pa.int64())])))])
+                    ("rare", LISTED), ("other", LISTED)])
 
 
 def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,6 +126,20 @@ def test_language_model_counts_and_prefers_what_it_learnt(spark):
     assert nothing.where("n_known > 0 or isnan(score)").count() == 0
 
 
+def test_rare_contexts_count_whatever_is_sent_to_tasks(spark, monkeypatch):
+    texts = [prose(i) for i in range(30)]
+    docs = documents(spark, list(enumerate(texts)))
+    counts = lm_scoring.corpus_counts(docs.where("doc_id < 20"))
+    grams, _ = lm_scoring.byte_contexts(pa.array(texts[:20]))
+    nodes = [np.unique(grams & m, return_counts=True) for m in lm_scoring._masks()]
+    model = lm_scoring.ByteModel(np.repeat(np.arange(7), [len(k) for k, _ in nodes]), *map(np.concatenate, zip(*nodes)))
+    monkeypatch.setattr(lm_scoring, "NODE_SHARE", 1 / 500)
+    monkeypatch.setattr(lm_scoring, "PART_GRAMS", 100)
+    for row in lm_scoring.score_documents(docs, counts, 20, ["doc_id"]).collect():
+        expected = model.byte_scores(lm_scoring.byte_contexts(pa.array([texts[row.doc_id]]))[0]).sum()
+        assert abs(row.score - expected) < 1e-3
+
+
 def test_byte_model_is_a_distribution():
     grams, _ = lm_scoring.byte_contexts(pa.array([prose(i) for i in range(20)]))
     order = np.repeat(np.arange(7), len(grams))
