@@ -9,6 +9,7 @@ from cinelens.operators import features as feat
 from cinelens.operators import profiles as pf
 from cinelens.operators import ratings as rt
 from cinelens.operators import taste as ts
+from cinelens.operators import together as tg
 from cinelens.plans.ingest import current, current_once
 from cinelens.plans.ratings import profile_rows
 from cinelens.session import materialize
@@ -122,3 +123,8 @@ def knn_recommend_title_profiles(spark: SparkSession, data_dir: str) -> DataFram
     keys = pf.catalog_title_keys(t.movie_catalog)
     return _recommend(spark, data_dir, current(spark, data_dir),
                       pf.resolve_title_ratings(t.title_profiles, keys))
+
+
+def movies_liked_together(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """For every movie, the ``k`` others that most share its fans."""
+    return tg.movies_liked_together(rt.liked_ratings(current(spark, data_dir)), TableSet(spark, data_dir).movie_catalog, k)
