@@ -7,6 +7,7 @@ local top-k per block), restricted to the movies that should be candidates.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -14,10 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelens.operators.blocks import DotScorer, blocked_top_k
+from cinelens.session import materialize
 
 
-# User and movie blocks of a model; raise it for logs of many billions of rows.
-NUM_BLOCKS = 16
+# Ratings that one user or movie block holds: few while there are few blocks, so that all cores
+# have work, and more later, since every user block sends to every movie block.
+SMALL_BLOCK, LARGE_BLOCK = 250_000, 20_000_000
+FEWEST_BLOCKS, SMALL_BLOCKS = 4, 64
+
+
+def block_count(rows: int) -> int:
+    """User (and movie) blocks of a model of so many ratings.  The number changes the fitted model
+    slightly, so it depends on the data alone: the same ratings and seed give the same model
+    on any cluster."""
+    return max(FEWEST_BLOCKS, min(SMALL_BLOCKS, math.ceil(rows / SMALL_BLOCK)), math.ceil(rows / LARGE_BLOCK))
 
 
 @dataclass(frozen=True)
@@ -28,18 +39,22 @@ class AlsParams:
     max_iter: int = 20
     reg_param: float = 0.01
     seed: int = 42
-    num_blocks: int = NUM_BLOCKS
+    num_blocks: int | None = None  # by the number of ratings
     checkpoint_interval: int = 10
 
 
-def train(ratings: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
-    """Fit signed explicit-feedback factors to (user_id, movie_id, rating).
+def _fit(ratings: DataFrame, params: AlsParams, implicit: bool) -> ALSModel:
+    """Fit factors to (user_id, movie_id, rating).
 
-    Ids must fit in 32 bits (ALS rejects wider ones).  The number of user and
-    movie blocks changes the fitted model slightly, so it is a fixed parameter:
-    the same data and seed give the same model on any cluster.  With a checkpoint folder set on the session, ALS cuts
-    its lineage every ``checkpoint_interval`` iterations.
+    Ids must fit in 32 bits (ALS rejects wider ones).  The ratings are written once, to
+    count them and because training passes over them more than once.  With a checkpoint
+    folder set on the session, ALS cuts its lineage every ``checkpoint_interval`` iterations.
     """
+    ratings = ratings.select("user_id", "movie_id", "rating")
+    blocks = params.num_blocks
+    if blocks is None:
+        ratings = materialize(ratings, "training_ratings")
+        blocks = block_count(ratings.count())
     als = ALS(
         rank=params.rank,
         maxIter=params.max_iter,
@@ -49,12 +64,24 @@ def train(ratings: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
         itemCol="movie_id",
         ratingCol="rating",
         nonnegative=False,
-        implicitPrefs=False,
+        implicitPrefs=implicit,
+        alpha=1.0,
         coldStartStrategy="drop",
         checkpointInterval=params.checkpoint_interval,
     )
-    als = als.setNumUserBlocks(params.num_blocks).setNumItemBlocks(params.num_blocks)
-    return als.fit(ratings.select("user_id", "movie_id", "rating"))
+    return als.setNumUserBlocks(blocks).setNumItemBlocks(blocks).fit(ratings)
+
+
+def train(ratings: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
+    """Fit signed explicit-feedback factors to (user_id, movie_id, rating)."""
+    return _fit(ratings, params, implicit=False)
+
+
+def train_implicit(counts: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
+    """Fit factors to how often users rated movies (user_id, movie_id, n): every pair with
+    ``n`` above 0 is preferred, with confidence ``1 + n``; all other pairs aren't, with
+    confidence 1."""
+    return _fit(counts.withColumnRenamed("n", "rating"), params, implicit=True)
 
 
 def factor_table(model: ALSModel) -> DataFrame:
@@ -105,21 +132,15 @@ def recommend(model: ALSModel, users: DataFrame | None, candidates: DataFrame, k
 
     ``users`` and ``candidates`` are id tables (user_id / movie_id); only ids
     with factors can appear, and ``users=None`` means every user with factors.  ``exclude`` holds (user_id, movie_id) pairs to
-    leave out; a user's excluded list rides along with its factor row, so it
-    is bounded by that user's profile.
+    leave out.
     """
     user_factors = model.userFactors.select(F.col("id").cast("bigint").alias("qid"), "features")
     if users is not None:
         user_factors = user_factors.join(
             users.select(F.col("user_id").alias("qid")).distinct(), "qid", "left_semi"
         )
-    exclude_col = None
     if exclude is not None:
-        lists = exclude.groupBy(F.col("user_id").alias("qid")).agg(
-            F.collect_set("movie_id").alias("seen")
-        )
-        user_factors = user_factors.join(lists, "qid", "left")
-        exclude_col = "seen"
+        exclude = exclude.select(F.col("user_id").alias("qid"), F.col("movie_id").alias("iid"))
     item_factors = model.itemFactors.select(F.col("id").cast("bigint").alias("iid"), "features")
     item_factors = item_factors.join(
         candidates.select(F.col("movie_id").alias("iid")).distinct(), "iid", "left_semi"
@@ -127,7 +148,7 @@ def recommend(model: ALSModel, users: DataFrame | None, candidates: DataFrame, k
     top = blocked_top_k(
         user_factors, item_factors, DotScorer(), k,
         query_blocks=user_blocks, item_blocks=item_blocks,
-        exclude_col=exclude_col,
+        exclude_pairs=exclude,
     )
     return top.select(
         F.col("qid").alias("user_id"),

@@ -71,6 +71,34 @@ def _flatten(lists: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return rows, values
 
 
+class VectorCosineScorer:
+    """Cosine of sparse vectors with signed values, given as parallel key and value
+    arrays; a missing key counts 0, and a vector of zeros has no score."""
+
+    def __init__(self, keys_col: str = "keys", values_col: str = "values"):
+        self.keys_col = keys_col
+        self.values_col = values_col
+
+    def _unit_rows(self, frame: pd.DataFrame, vocab: pd.Index) -> np.ndarray:
+        """Vectors over the known keys, divided by their length over all keys."""
+        rows, keys = _flatten(frame[self.keys_col])
+        values = _flatten(frame[self.values_col])[1].astype(np.float64)
+        norms = np.sqrt(np.bincount(rows, values * values, minlength=len(frame)))
+        codes = vocab.get_indexer(keys)
+        known = codes >= 0
+        matrix = np.zeros((len(frame), len(vocab)), dtype=np.float64)
+        matrix[rows[known], codes[known]] = values[known]
+        return matrix / np.where(norms > 0, norms, np.nan)[:, None]
+
+    def prepare(self, items: pd.DataFrame):
+        vocab = pd.Index(np.unique(_flatten(items[self.keys_col])[1]))
+        return self._unit_rows(items, vocab).T, vocab
+
+    def score(self, queries: pd.DataFrame, prepared) -> np.ndarray:
+        items, vocab = prepared
+        return self._unit_rows(queries, vocab) @ items
+
+
 class CountCosineScorer:
     """Cosine of sparse count vectors given as parallel key and value arrays.
 
@@ -186,18 +214,36 @@ class ContentScorer:
         return total
 
 
+def best_columns(keys: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's ``k`` highest keys, highest first, ties to the lower
+    column; ``-inf`` never counts.  Only keys that reach the ``k``-th place are sorted."""
+    reached = keys > -np.inf
+    if k < keys.shape[1]:
+        reached &= keys >= np.partition(keys, -k, axis=1)[:, -k][:, None]
+    rows, cols = np.nonzero(reached)
+    order = np.lexsort((cols, -keys[rows, cols], rows))
+    rows, cols = rows[order], cols[order]
+    first = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+    return rows[first], cols[first]
+
+
 @dataclass
 class _GroupScorer:
     scorer: object
     k: int
     digits: int | None
-    exclude_col: str | None
     exclude_self: bool
     chunk: int
+    has_left_out: bool = False
 
     def __call__(self, queries: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"qid": pd.Series(dtype="int64"), "iid": pd.Series(dtype="int64"),
                               "score": pd.Series(dtype="float64")})
+        left_out = None
+        if self.has_left_out:
+            is_pair = queries["left_out"].notna()
+            left_out = queries.loc[is_pair, ["qid", "left_out"]].astype(np.int64)
+            queries = queries[~is_pair]
         if queries.empty or items.empty:
             return empty
         items = items.sort_values("iid", kind="stable").reset_index(drop=True)
@@ -206,7 +252,6 @@ class _GroupScorer:
         # their best score so each id counts once in the local top-k.
         starts = np.flatnonzero(np.r_[True, iids[1:] != iids[:-1]])
         unique_iids = iids[starts]
-        position = {int(i): p for p, i in enumerate(unique_iids)}
         prepared = self.scorer.prepare(items)
         chunk = max(1, min(self.chunk, SCORE_BUDGET // max(1, len(iids))))
         out = []
@@ -220,26 +265,25 @@ class _GroupScorer:
             qids = part["qid"].to_numpy(dtype=np.int64)
             if self.exclude_self:
                 scores[qids[:, None] == unique_iids[None, :]] = np.nan
-            if self.exclude_col:
-                for row, excluded in enumerate(part[self.exclude_col]):
-                    if excluded is None:
-                        continue
-                    for e in excluded:
-                        p = position.get(int(e))
-                        if p is not None:
-                            scores[row, p] = np.nan
+            if left_out is not None:
+                self._leave_out(scores, qids, unique_iids, left_out)
             keys = scores if self.digits is None else round_half_up(scores, self.digits)
             keys = np.where(np.isnan(keys), -np.inf, keys)
-            take = min(self.k, keys.shape[1])
-            order = np.argsort(-keys, axis=1, kind="stable")[:, :take]
-            rows = np.repeat(np.arange(len(part)), take)
-            cols = order.reshape(-1)
+            rows, cols = best_columns(keys, self.k)
             chosen = scores[rows, cols]
             keep = ~np.isnan(chosen)
             out.append(pd.DataFrame({"qid": qids[rows][keep], "iid": unique_iids[cols][keep],
                                      "score": chosen[keep]}))
         return pd.concat(out, ignore_index=True) if out else empty
 
+    @staticmethod
+    def _leave_out(scores: np.ndarray, qids: np.ndarray, iids: np.ndarray, pairs: pd.DataFrame) -> None:
+        """Blank the scores of the given pairs in every row of their query."""
+        own = pd.DataFrame({"qid": qids, "row": np.arange(len(qids))}).merge(pairs, on="qid")
+        cols = np.minimum(np.searchsorted(iids, own["left_out"]), len(iids) - 1)
+        here = iids[cols] == own["left_out"]
+        scores[own["row"][here], cols[here]] = np.nan
+
 
 def _sized(side: DataFrame, blocks: int | None, rows_per_block: int) -> tuple[DataFrame, int]:
     """The side (materialized when its size is needed) and its block count."""
@@ -268,7 +312,7 @@ def blocked_top_k(
     query_blocks: int | None = None,
     item_blocks: int | None = None,
     digits: int | None = None,
-    exclude_col: str | None = None,
+    exclude_pairs: DataFrame | None = None,
     exclude_self: bool = False,
     chunk: int = 1024,
     query_rows_per_block: int = QUERY_ROWS_PER_BLOCK,
@@ -279,8 +323,9 @@ def blocked_top_k(
     ``queries`` needs a ``qid`` column and ``items`` an ``iid`` column plus the
     columns the scorer reads.  ``query_blocks`` / ``item_blocks`` fix the
     block counts; left as None they follow the row counts of each side.  With ``digits``, ranks use the score rounded to
-    that many decimals.  ``exclude_col`` names an array of item ids to leave out
-    per query.  Returns ``qid, iid, score, rank``.
+    that many decimals.  ``exclude_pairs`` holds items to leave out
+    of a query's answer as rows ``(qid, iid)``, each of which goes only to the one task that
+    scores it.  Returns ``qid, iid, score, rank``.
     """
     queries, qb = _sized(queries, query_blocks, query_rows_per_block)
     items, ib = _sized(items, item_blocks, item_rows_per_block)
@@ -292,7 +337,11 @@ def blocked_top_k(
     # equal keys to different partitions.
     q = queries.withColumn("qb", _block_of("qid", qb)).withColumn("ib", _every_block(ib))
     i = items.withColumn("ib", _block_of("iid", ib)).withColumn("qb", _every_block(qb))
-    group = _GroupScorer(scorer, k, digits, exclude_col, exclude_self, chunk)
+    if exclude_pairs is not None:
+        pairs = exclude_pairs.select("qid", F.col("iid").alias("left_out")).where("left_out is not null")
+        q = q.unionByName(pairs.withColumn("qb", _block_of("qid", qb)).withColumn("ib", _block_of("left_out", ib)),
+                          allowMissingColumns=True)
+    group = _GroupScorer(scorer, k, digits, exclude_self, chunk, exclude_pairs is not None)
 
     def score_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         return group(left, right)

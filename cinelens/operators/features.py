@@ -3,7 +3,7 @@ tag-relevance vectors, joined into one row per movie."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelens.functions.ids import imdb_number
@@ -100,17 +100,23 @@ def movies_by_ids(catalog: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
-def user_content_profiles(centered: DataFrame, features: DataFrame) -> DataFrame:
-    """user_id, tag_id, weight: the mean over a user's featured movies of the
-    centred rating times the tag relevance.
-
-    Each movie counts once even when it has several feature records.  Rows
-    move to their user's partition before the tags are unfolded, so no row per
-    rating and tag is shuffled.
-    """
-    featured = features.select("movie_id", "tags").dropDuplicates(["movie_id"])
-    terms = centered.select("user_id", "movie_id", "rating").join(featured, "movie_id")
-    flat = terms.repartition("user_id").select("user_id", "rating", F.inline("tags"))
-    return flat.groupBy("user_id", "tag_id").agg(
-        F.avg(F.col("rating") * F.col("relevance")).alias("weight")
-    )
+def _everyone(people: str) -> Column:
+    return F.array_sort(F.array_distinct(F.flatten(F.collect_list(people)))).alias(people)
+
+
+def describe_movies(catalog: DataFrame, crew: DataFrame, links: DataFrame, scores: DataFrame,
+                    ratings: DataFrame) -> DataFrame:
+    """movie_id, title, genres, directors, writers, n_tags, n_ratings, mean_rating: one row per
+    catalog movie, whether or not the other tables know it.  ``ratings`` holds one row per
+    user and movie."""
+    people = movie_crew(crew, links).groupBy("movie_id").agg(_everyone("directors"), _everyone("writers"))
+    tags = distinct_scores(scores).groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_tags"))
+    rated = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+    described = catalog.select("movie_id", "title", genre_list(F.col("genres")).alias("genres"))
+    for part in (people, tags, rated):
+        described = described.join(part, "movie_id", "left")
+    nobody = F.array().cast("array<string>")
+    return described.select(
+        "movie_id", "title", "genres", F.coalesce("directors", nobody).alias("directors"),
+        F.coalesce("writers", nobody).alias("writers"), F.coalesce("n_tags", F.lit(0)).alias("n_tags"),
+        F.coalesce("n_ratings", F.lit(0)).alias("n_ratings"), "mean_rating")

@@ -178,6 +178,15 @@ def movie_rating_counts(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
 
 
+def times_rated(log: DataFrame) -> DataFrame:
+    """user_id, movie_id, n: how often each user rated each movie, whatever the stars.
+    Deliveries that repeat a row's user, movie and times count once."""
+    events = log.where("movie_id is not null").select("user_id", "movie_id", "rated_at", "ingested_at")
+    # Dealt by pair first, so that removing repeats and counting need no further shuffle.
+    events = events.repartition("user_id", "movie_id").distinct()
+    return events.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
+
+
 def most_rated_movies(counts: DataFrame, n: int = 200) -> DataFrame:
     """rank, movie_id, n for the ``n`` movies with the largest counts, ties to
     the lower id (a distributed top-k: each partition keeps its best ``n``)."""

@@ -91,10 +91,11 @@ def als_grid_search(spark: SparkSession, data_dir: str, grid: dict | None = None
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
+    blocks = als.block_count(train.count())
     try:
         for rank, reg, iters in itertools.product(grid["rank"], grid["reg_param"],
                                                   grid["max_iter"]):
-            params = als.AlsParams(rank=rank, reg_param=reg, max_iter=iters, seed=seed)
+            params = als.AlsParams(rank=rank, reg_param=reg, max_iter=iters, seed=seed, num_blocks=blocks)
             model = als.train(train, params)
             metrics = als.mse(als.prediction_errors(test, als.predict(model, test))).first()
             rows.append((rank, float(reg), iters, int(metrics["n"]), metrics["mse"]))
@@ -157,6 +158,16 @@ def als_recommend_all_users(spark: SparkSession, data_dir: str,
     return als.with_titles(als.recommend(model, None, catalog, TOP_K), catalog)
 
 
+def als_implicit_recommend(spark: SparkSession, data_dir: str,
+                           params: als.AlsParams = als.AlsParams()) -> DataFrame:
+    """Top 20 movies that a user hasn't rated yet, from a model of how often users rated
+    movies; stars play no part."""
+    t = TableSet(spark, data_dir)
+    counts = materialize(rt.times_rated(t.rating_log), "times_rated")
+    model = als.train_implicit(counts, params)
+    return als.with_titles(als.recommend(model, None, t.movie_catalog, TOP_K, exclude=counts), t.movie_catalog)
+
+
 def movie_mean_predictions(ratings: DataFrame) -> DataFrame:
     """A stand-in predictor: each movie's mean rating, as (movie_id, prediction)."""
     return ratings.groupBy("movie_id").agg(F.avg("rating").alias("prediction"))

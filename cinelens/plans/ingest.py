@@ -14,7 +14,9 @@ from pyspark.sql import types as T
 
 from cinelens.operators import features as feat
 from cinelens.operators import ratings as rt
+from cinelens.operators import tag_profiles as tp
 from cinelens.session import materialize, work_path
+from cinelens.sources.csv_files import import_files, read_crew_tsv
 from cinelens.sources.sinks import SnapshotTable, read_valid_log, write_checked_log
 from cinelens.sources.tables import TableSet
 
@@ -104,8 +106,24 @@ def load_genome_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.distinct_scores(TableSet(spark, data_dir).genome_scores)
 
 
-def crew_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.crew_lists(TableSet(spark, data_dir).crew_credits)
+def crew_lists(spark: SparkSession, path: str) -> DataFrame:
+    """The lists of a headed, tab-separated crew file."""
+    return feat.crew_lists(read_crew_tsv(spark, path))
+
+
+def import_dataset_files(spark: SparkSession, files_dir: str, data_dir: str | None = None) -> DataFrame:
+    """Load the data set's five text files into typed tables, and describe every movie from them.
+
+    The tables go to the new folder ``data_dir``, from which other jobs can read them; without
+    it they go to the shared work folder."""
+    data_dir = data_dir or work_path(spark, "imported", unique=True)
+    import_files(spark, files_dir, data_dir)
+    return movie_descriptions(spark, data_dir)
+
+
+def movie_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = TableSet(spark, data_dir)
+    return feat.describe_movies(t.movie_catalog, t.crew_credits, t.id_links, t.genome_scores, current(spark, data_dir))
 
 
 def crew_imdb_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,5 +166,4 @@ def ratings_with_features(spark: SparkSession, data_dir: str,
 
 def user_content_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     centered = rt.center_ratings(current(spark, data_dir))
-    return feat.user_content_profiles(centered, materialize(features(spark, data_dir), "movie_features"))
-
+    return tp.user_content_profiles(centered, features(spark, data_dir))

@@ -100,3 +100,23 @@ def test_recommend_leaves_out_excluded_pairs(spark, model):
     for values in ranks.values():
         preds = [p for _, p in sorted(values)]
         assert preds == sorted(preds, reverse=True)
+
+
+def test_blocks_follow_the_number_of_ratings():
+    assert [als.block_count(n) for n in (0, 1_000_000, 2_000_000, 10**8, 10**10)] == [4, 4, 8, 64, 500]
+
+
+def test_implicit_model_ignores_stars_and_finds_the_own_group(spark):
+    """Two groups of 100 users each rate half of their group's 100 movies."""
+    rows = spark.sql("""
+        SELECT CAST(u.id AS BIGINT) AS user_id, CAST(m.id + 100 * (u.id DIV 100) AS BIGINT) AS movie_id,
+               CAST(NULL AS DOUBLE) AS rating, CAST(NULL AS TIMESTAMP) AS rated_at, TIMESTAMP'2019-01-01' AS ingested_at
+        FROM range(200) u CROSS JOIN range(100) m WHERE md5(concat(u.id, '-', m.id)) < '8'""")
+    again = rows.limit(50).withColumn("rating", F.lit(5.0))  # delivered twice, with other stars
+    counts = rt.times_rated(rows.union(again).union(rows.limit(5).withColumn("movie_id", F.lit(None)))).cache()
+    assert counts.agg(F.max("n")).first()[0] == 1 and counts.count() == rows.count()
+    top = als.recommend(als.train_implicit(counts), None, rows.select("movie_id"), 20, exclude=counts)
+    own = F.col("user_id").cast("int") / 100
+    share = top.agg(F.avg((F.floor(own) == F.floor(F.col("movie_id") / 100)).cast("int"))).first()[0]
+    assert share > 0.95 and top.count() == 200 * 20
+    assert top.join(counts, ["user_id", "movie_id"]).count() == 0

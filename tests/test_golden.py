@@ -168,7 +168,3 @@ def test_neighbor_movies_are_ranked_by_support(spark):
     catalog = spark.createDataFrame([(5, "e"), (6, "f"), (7, "g")], "movie_id long, title string")
     ranked = ts.ranked_neighbor_movies(neighbors, liked, catalog).orderBy("rank").collect()
     assert [tuple(r) for r in ranked] == [(1, 1, 6, "f", 2, 0.9), (1, 2, 7, "g", 2, 0.9), (1, 3, 5, "e", 1, 0.9)]
-
-
-def test_factor_blocks_do_not_follow_the_cluster():
-    assert als.AlsParams().num_blocks == als.NUM_BLOCKS
