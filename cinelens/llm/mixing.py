@@ -77,7 +77,8 @@ def mix(docs: DataFrame, levels: dict[str, Column], budget: float = BUDGET, max_
     from its start until its target is reached: whole epochs first, then part of one,
     up to and including the document that reaches the target.  Returns the columns of
     ``docs``; a document comes once for each epoch that selects it.  Documents without
-    words cost nothing and stay once.
+    words cost nothing and stay once.  Rows that repeat id and text are documents of their
+    own, next to each other in that order.  An empty table gives an empty one.
     """
     names = list(levels)
     draw = F.xxhash64(F.lit(seed), F.xxhash64("doc_id"), F.xxhash64(text))
@@ -97,18 +98,33 @@ def mix(docs: DataFrame, levels: dict[str, Column], budget: float = BUDGET, max_
     upto = Window.partitionBy("leaf").orderBy("slice")
     slices = slices.withColumn("before", F.sum("tokens").over(upto) - F.col("tokens"))
     ends = materialize(slices.where("before < part and before + tokens >= part").select("leaf", "slice", "before"), "last_slices")
+    # Rows that repeat id and text share a place: as many of them are taken as the target needs.
+    places = ordered.join(ends, ["leaf", "slice"]).groupBy("leaf", "place", "part", "before").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("n"))
     within = Window.partitionBy("leaf").orderBy("place")
-    last = ordered.join(ends, ["leaf", "slice"]).withColumn("before", F.col("before") + F.sum("tokens").over(within) - F.col("tokens")) \
-        .where("before < part").groupBy("leaf").agg(F.max("place").alias("last"))
-    plan = materialize(targets.join(last, "leaf", "left").select("leaf", "epochs", "last"), "selection")
-
-    leaf = F.xxhash64(*levels.values())
-    chosen = docs.withColumn("mix leaf", leaf).join(plan.withColumnsRenamed({"leaf": "node leaf", "epochs": "node epochs", "last": "node last"}),
-                                                    F.col("mix leaf") == F.col("node leaf"), "left")
-    partly = F.coalesce((F.shiftrightunsigned(F.xxhash64(draw, "node epochs"), 1) <= F.col("node last")).cast("int"), F.lit(0))
-    times = F.when(word_count(text) == 0, 1).otherwise((F.coalesce("node epochs", F.lit(0)) + partly).cast("int"))
-    chosen = chosen.withColumn("mix times", F.explode(F.array_repeat(F.lit(1), times)))
-    return chosen.select(*map(quoted, docs.columns))
+    places = places.withColumn("before", F.col("before") + F.sum("tokens").over(within) - F.col("tokens")).where("before < part")
+    needed = F.least("n", F.ceil((F.col("part") - F.col("before")) * F.col("n") / F.col("tokens")))
+    last = places.groupBy("leaf").agg(F.max(F.struct("place", needed.alias("copies"))).alias("last"))
+    plan = targets.join(last, "leaf", "left").select("leaf", "epochs", F.col("last.place").alias("last"), F.col("last.copies").alias("copies"))
+    plan = materialize(plan, "selection")
+
+    rows = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), F.xxhash64(*levels.values()).alias("leaf"),
+                       draw.alias("draw"), (word_count(text) == 0).alias("free")).join(plan, "leaf", "left")
+    rows = rows.withColumn("place", F.shiftrightunsigned(F.xxhash64("draw", "epochs"), 1))
+    partly = F.coalesce((F.col("place") < F.col("last")).cast("int"), F.lit(0))
+    times = F.when(F.col("free"), 1).otherwise((F.coalesce("epochs", F.lit(0)) + partly).cast("int"))
+    chosen = rows.select("row", F.explode(F.array_repeat(F.lit(1), times))).select("row")
+    return chosen.union(_first_copies(rows.where("place = last and not free"))).select("row.*")
+
+
+def _first_copies(rows: DataFrame) -> DataFrame:
+    """``row`` of the first ``copies`` rows of each ``leaf``.  The rows stay where they are, as one
+    document may be repeated very often; only their number in each partition is compared."""
+    rows = rows.select("leaf", "copies", "row").sortWithinPartitions("leaf")
+    rows = materialize(rows.select("*", F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("at")), "last_documents")
+    runs = rows.groupBy("leaf", "task").agg(F.min("at").alias("start"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("leaf").orderBy("task")) - F.col("n")
+    runs = materialize(runs.select("leaf", "task", "start", before.alias("before")), "last_document_runs")
+    return rows.join(runs, ["leaf", "task"]).where("before + at - start < copies").select("row")
 
 
 def document_levels() -> dict[str, Column]:

@@ -10,22 +10,28 @@ import re
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelens.llm.ordering import with_places
 from cinelens.llm.text import small_batches
 from cinelens.session import materialize, work_path
 
 #: A file is closed once it holds so many compressed bytes.
 FILE_BYTES = 256 << 20
+#: Payload bytes that one task writes on average.
+TASK_BYTES = 256 << 20
 #: Payloads of so many bytes at least are stored once; later copies refer to them.
 REVISIT_BYTES = 0
 #: Date of every record, so that the same pages give the same bytes.
 DATE = "2020-01-01T00:00:00Z"
 BATCH_RECORDS = 1000
+#: Sorts pages without an id before all others.
+NO_ID = -(1 << 63)
 
 MANIFEST = "file string, records long, bytes long"
 RECORD = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("payload_bytes", pa.int64()),
@@ -97,25 +103,40 @@ class _RollingFiles:
             yield self._name, self._records, self._bytes
 
 
+def _id_ranges(keys: DataFrame) -> np.ndarray:
+    """The ids at which a new task begins.  They follow from the exact order of the pages
+    ``(page_id, size)``, so the same pages make the same files in every run."""
+    n, size = keys.agg(F.count("*"), F.sum("size")).first()
+    step = max(1, n * TASK_BYTES // max(1, size or 0))
+    if step >= n:
+        return np.zeros(0, np.int64)
+    placed = with_places(keys.select("page_id"), "place", F.asc("page_id"))
+    starts = placed.where((F.col("place") % step == 0) & F.col("page_id").isNotNull()).select("page_id").distinct()
+    return np.sort(np.array([row.page_id for row in starts.collect()], np.int64))
+
+
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write pages ``(page_id, url, html)`` as WARC files sorted by ``page_id`` and return the
     manifest ``(file, records, bytes)``; only files that it lists belong to the archive.
 
     Of pages with equal payloads the one with the largest id is a response; those
-    with smaller ids, or none, are revisits of it.  Null payloads count as empty.
+    with smaller ids, or none, are revisits of it; if none of them has an id, all are
+    responses.  The same pages give the same files, byte for byte.  Null payloads count as empty.
     Rows that repeat id and payload are all written, as responses if their id is the
     largest.  An empty table gives an empty manifest.  Other columns are not read.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     keys = materialize(pages.select("page_id", F.sha1(payload).alias("digest"), F.length(payload).alias("size")), "page_digests")
     groups = keys.where(F.col("size") >= REVISIT_BYTES).groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
-    groups = materialize(groups.where("n > 1").select("digest", "refers_to"), "payload_groups")
+    groups = materialize(groups.where("n > 1 and refers_to is not null").select("digest", "refers_to"), "payload_groups")
     copies = keys.join(groups, "digest").where("page_id is null or page_id < refers_to").distinct()
     nothing = F.lit(None)
     # A copy's mark sorts right before its page and so reaches the same task.
     rows = pages.select("page_id", "url", payload.alias("payload"), nothing.cast("string").alias("digest"), nothing.cast("long").alias("refers_to")) \
         .union(copies.select("page_id", nothing, nothing, "digest", "refers_to"))
-    rows = rows.repartitionByRange("page_id").sortWithinPartitions("page_id", F.col("digest").isNull(), "url", "payload")
+    ranges = _id_ranges(keys)
+    task = F.arrow_udf(lambda ids: pa.array(np.searchsorted(ranges, ids.fill_null(NO_ID).to_numpy(), side="right").astype(np.int32)), "int")
+    rows = rows.repartitionById(len(ranges) + 1, task("page_id")).sortWithinPartitions("page_id", F.col("digest").isNull(), "url", "payload")
     store, path = FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
 
@@ -185,10 +206,16 @@ def read_archives(manifest: DataFrame, folder: str, payloads: bool = True) -> Da
     return manifest.select("file").repartition(max(1, manifest.count())).mapInArrow(read, ddl)
 
 
+def _with_scheme(spark: SparkSession, folder: str) -> str:
+    """A path as Spark understands it, with the scheme of the store that it is in."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return re.sub("^file:/+", "file:///", store.makeQualified(path).toString())
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every page to WARC files in the shared work folder and read the records back."""
     small_batches(spark)
-    folder = work_path(spark, "archives", unique=True)
-    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+    folder = _with_scheme(spark, work_path(spark, "archives", unique=True))
     manifest = write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), folder)
     return read_archives(manifest, folder, payloads=False).drop("payload", "url")
