@@ -10,26 +10,16 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from cinelens.operators import features as feat
 from cinelens.operators import ratings as rt
 from cinelens.operators import tag_profiles as tp
 from cinelens.session import materialize, work_path
 from cinelens.sources.csv_files import import_files, read_crew_tsv
-from cinelens.sources.sinks import SnapshotTable, read_valid_log, write_checked_log
+from cinelens.sources.ratings_table import RatingsTable
+from cinelens.sources.sinks import read_valid_log, write_checked_log
 from cinelens.sources.tables import TableSet
 
-CURRENT_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("movie_id", T.LongType()),
-        T.StructField("rating", T.DoubleType()),
-        T.StructField("rated_at", T.TimestampType()),
-        T.StructField("ingested_at", T.TimestampType()),
-    ]
-)
-
 
 def folder_tag(data_dir: str) -> str:
     """A short stable name for a data folder, used to place derived tables."""
@@ -65,16 +55,6 @@ def rating_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.quarantine_rows(TableSet(spark, data_dir).rating_log)
 
 
-def merge_log_into(table: SnapshotTable, rows: DataFrame) -> int:
-    """Upsert valid log rows into a ratings snapshot table; returns the new
-    version.  The merge is idempotent, so rerunning it changes nothing."""
-    base = table.latest()
-    merged = rt.latest_ratings(table.read(base).unionByName(rt.valid_rows(rows)))
-    version = 0 if base is None else base + 1
-    table.write(merged, version)
-    return version
-
-
 def current_ratings(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """Merge the validated log into the ratings table and return the table:
     user_id, movie_id, rating, rated_at.
@@ -83,9 +63,9 @@ def current_ratings(spark: SparkSession, data_dir: str, table_root: str | None =
     its log into what earlier runs left there.  Without it the table starts empty
     in a new work folder."""
     root = table_root or work_path(spark, "current_ratings", unique=True)
-    table = SnapshotTable(spark, root, CURRENT_SCHEMA)
-    version = merge_log_into(table, TableSet(spark, data_dir).rating_log)
-    return table.read(version).select("user_id", "movie_id", "rating", "rated_at")
+    table = RatingsTable(spark, root)
+    table.merge(rt.valid_rows(TableSet(spark, data_dir).rating_log))
+    return table.read().drop("ingested_at")
 
 
 def sql_over_views(spark: SparkSession, data_dir: str, view: str = "rating_log") -> DataFrame:

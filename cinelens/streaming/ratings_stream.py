@@ -4,10 +4,9 @@ The rating log arrives as Parquet files in a landing folder.  Two streams
 keep derived tables up to date:
 
 - ``start_current_ratings_stream``: each micro-batch quarantines its invalid
-  rows and upserts its valid rows into a snapshot ratings table.  Batch ``b``
-  writes version ``b + 1`` from the newest version at or below ``b``, and the
-  merge is idempotent, so replaying a batch after a restart rewrites the same
-  version: nothing is lost or applied twice.
+  rows and upserts its valid rows into the ratings table, of which only the
+  groups of its users are written anew.  The merge is idempotent, so replaying
+  a batch after a restart changes nothing: no row is lost or applied twice.
 - ``start_rating_counts_stream``: de-duplicates (user, movie) keys in the
   stream's state store and counts distinct raters per movie; progress and
   state live in the checkpoint, so a restart resumes where it stopped.
@@ -22,25 +21,16 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cinelens.operators import ratings as rt
+from cinelens.sources.ratings_table import RatingsTable
 from cinelens.sources.sinks import SnapshotTable
 from cinelens.sources.tables import SCHEMAS
 
-RATINGS_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("movie_id", T.LongType()),
-        T.StructField("rating", T.DoubleType()),
-        T.StructField("rated_at", T.TimestampType()),
-        T.StructField("ingested_at", T.TimestampType()),
-    ]
-)
 COUNTS_SCHEMA = T.StructType(
     [T.StructField("movie_id", T.LongType()), T.StructField("n", T.LongType())]
 )
 
 
-# New files that one batch takes at most.  Each batch writes its whole table anew, so few large
-# batches cost less than many small ones.
+# New files that one batch takes at most.  Few large batches rewrite less than many small ones.
 FILES_PER_BATCH = 1000
 
 
@@ -57,7 +47,7 @@ def read_log_stream(spark: SparkSession, landing_dir: str,
 class _UpsertBatch:
     """foreachBatch body: quarantine invalid rows, upsert valid ones."""
 
-    def __init__(self, table: SnapshotTable, quarantine_root: str):
+    def __init__(self, table: RatingsTable, quarantine_root: str):
         self.table = table
         self.quarantine_root = quarantine_root.rstrip("/")
 
@@ -68,10 +58,7 @@ class _UpsertBatch:
             rejected.write.mode("overwrite").parquet(
                 f"{self.quarantine_root}/batch={batch_id:012d}"
             )
-            valid = checked.where(F.col("reason").isNull()).drop("reason")
-            base = self.table.latest(at_most=batch_id)
-            merged = rt.latest_ratings(self.table.read(base).unionByName(valid))
-            self.table.write(merged, batch_id + 1)
+            self.table.merge(checked.where(F.col("reason").isNull()).drop("reason"))
         finally:
             checked.unpersist()
 
@@ -82,7 +69,7 @@ def start_current_ratings_stream(spark: SparkSession, landing_dir: str, table_ro
                                  available_now: bool = True) -> StreamingQuery:
     """Start the upsert stream; with ``available_now`` it stops once the
     files present at start are consumed."""
-    table = SnapshotTable(spark, table_root, RATINGS_SCHEMA)
+    table = RatingsTable(spark, table_root)
     writer = (
         read_log_stream(spark, landing_dir, files_per_batch)
         .writeStream.foreachBatch(_UpsertBatch(table, quarantine_root))
@@ -93,13 +80,12 @@ def start_current_ratings_stream(spark: SparkSession, landing_dir: str, table_ro
 
 
 def current_ratings_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """The latest committed ratings table: user_id, movie_id, rating, rated_at."""
-    table = SnapshotTable(spark, table_root, RATINGS_SCHEMA)
-    return table.read().select("user_id", "movie_id", "rating", "rated_at")
+    """The ratings table: user_id, movie_id, rating, rated_at."""
+    return RatingsTable(spark, table_root).read().drop("ingested_at")
 
 
 def read_stream_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
-    schema = T.StructType(list(RATINGS_SCHEMA.fields) + [T.StructField("reason", T.StringType())])
+    schema = T.StructType(list(SCHEMAS["rating_log"].fields) + [T.StructField("reason", T.StringType())])
     return spark.read.schema(schema).parquet(quarantine_root)
 
 

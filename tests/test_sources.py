@@ -8,7 +8,7 @@ from pathlib import Path
 from cinelens.sources import csv_files
 from cinelens.sources.sinks import (SnapshotTable, read_quarantine, read_valid_log,
                                     write_checked_log)
-from cinelens.plans.ingest import CURRENT_SCHEMA
+from cinelens.sources.tables import SCHEMAS
 
 
 def write(tmp_path: Path, name: str, text: str) -> str:
@@ -57,10 +57,10 @@ def test_checked_log_splits_valid_and_quarantine(spark, tmp_path):
 
 
 def test_snapshot_ignores_uncommitted_versions(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path / "table"), CURRENT_SCHEMA)
+    table = SnapshotTable(spark, str(tmp_path / "table"), SCHEMAS["rating_log"])
     assert table.latest() is None and table.read().count() == 0
     t = dt.datetime(2015, 1, 1)
-    rows = spark.createDataFrame([(1, 2, 4.0, t, t)], CURRENT_SCHEMA)
+    rows = spark.createDataFrame([(1, 2, 4.0, t, t)], SCHEMAS["rating_log"])
     table.write(rows, 0)
     (tmp_path / "table" / "version=000000000001").mkdir()
     assert table.versions() == [0]
