@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelens.llm.labels import quoted
 from cinelens.llm.text import blocks, small_batches
 
 VOCABULARY = "word_bpe_49k.json"
@@ -212,6 +213,7 @@ def encoded_document_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_documents(docs: DataFrame, bpe: Bpe) -> DataFrame:
     """Documents with their token ids, their number, and the text that these decode to.
     Columns that already have these names are replaced."""
-    found = docs.withColumn("encoded text", encode_and_decode(bpe))
-    return found.withColumns({"token_ids": F.col("encoded text")["ids"], "n_tokens": F.size(F.col("encoded text")["ids"]),
-                              "decoded": F.col("encoded text")["decoded"]}).drop("encoded text")
+    found = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), encode_and_decode(bpe).alias("t"))
+    columns = {name: F.col(f"row.{quoted(name)}") for name in docs.columns}
+    columns |= {"token_ids": F.col("t.ids"), "n_tokens": F.size("t.ids"), "decoded": F.col("t.decoded")}
+    return found.select(*(column.alias(name) for name, column in columns.items()))

@@ -215,15 +215,15 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     Documents of which no line with a word is left go; those that had none from the
     start stay as they are.  All columns are kept.
     """
-    dropped = repeated_lines(docs)
-    marked = _same_text(docs.withColumn("text_hash", F.xxhash64("text")), dropped.withColumnRenamed("lines", "dropped lines"), "left")
-    cut = marked.withColumn("text", F.when(F.col("dropped lines").isNull(), F.col("text"))
-                            .otherwise(F.arrow_udf(_cut_lines, "string")("text", "dropped lines")))
-    cut = cut.where("text is not null or `dropped lines` is null")
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("dropped lines").isNull(), F.col("n_chars"))
-                             .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return cut.select(*map(quoted, docs.columns))
+    rows = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    rows = _same_text(rows, repeated_lines(docs), "left")
+    text, changed = F.col("row.text"), F.col("lines").isNotNull()
+    rows = rows.withColumn("cut", F.when(changed, F.arrow_udf(_cut_lines, "string")(text, "lines")).otherwise(text))
+    rows = rows.where("cut is not null or lines is null")
+    columns = {name: F.col(f"row.{quoted(name)}") for name in docs.columns} | {"text": F.col("cut")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(changed, F.length("cut")).otherwise(columns["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelens.llm.labels import is_held_out, labelled_sample, quoted
+from cinelens.llm.labels import is_held_out, labelled_sample
 from cinelens.llm.text import IS_LEAD, IS_SPACE, SpanHashes, blocks, flat, mix, per_text, small_batches, span_sums, word_spans
 
 SYMBOLS = b"#*$%&|<>"
@@ -214,5 +214,4 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_poor_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Only the documents that the quality rules keep, with all their columns."""
-    found = docs.withColumn("quality rules", rules(fit_quality(docs, labels)))
-    return found.where(F.col("quality rules")["kept"]).select(*map(quoted, docs.columns))
+    return docs.where(rules(fit_quality(docs, labels))["kept"])
