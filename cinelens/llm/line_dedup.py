@@ -64,8 +64,9 @@ def line_prints(texts: pa.Array) -> pa.Array:
         [("line", pa.int32()), ("key", pa.int64()), ("draws", pa.list_(pa.int32())), ("n_words", pa.int32())])))
 
 
-def distance(a: bytes, b: bytes) -> int:
-    """Edit distance in bytes, one column of the table at a time as bits of one number."""
+def distance(a: bytes, b: bytes, most: int | None = None) -> int:
+    """Edit distance in bytes, one column of the table at a time as bits of one number.  Once it
+    must come out above ``most``, any such number is returned."""
     start = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
     a, b = a[start:], b[start:]
     stop = next((i for i, (x, y) in enumerate(zip(reversed(a), reversed(b))) if x != y), min(len(a), len(b)))
@@ -77,7 +78,10 @@ def distance(a: bytes, b: bytes) -> int:
     for i, x in enumerate(a):
         where[x] = where.get(x, 0) | 1 << i
     up, down, found = full, 0, len(a)
-    for y in b:
+    end = len(b) + (len(a) + len(b) if most is None else most)
+    for n, y in enumerate(b):
+        if found + n > end:  # each byte left lowers it by one at most
+            return found + n - len(b)
         equal = where.get(y, 0)
         flat_ = (((equal & up) + up) ^ up) | equal | down
         rise, fall = down | (full & ~(flat_ | up)), up & flat_
@@ -90,7 +94,7 @@ def distance(a: bytes, b: bytes) -> int:
 def similar(a: bytes, b: bytes, at_least: float = MIN_SIMILARITY) -> bool:
     """Whether the edit distance is at most ``1 - at_least`` of the longer line."""
     most = int((1 - at_least) * max(len(a), len(b)) + 1e-9)
-    return abs(len(a) - len(b)) <= most and distance(a, b) <= most
+    return abs(len(a) - len(b)) <= most and distance(a, b, most) <= most
 
 
 def _buckets() -> Column:
