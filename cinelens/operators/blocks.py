@@ -39,6 +39,8 @@ QUERY_ROWS_PER_BLOCK = 5_000
 ITEM_ROWS_PER_BLOCK = 25_000
 # Largest score matrix (queries x items) one task holds at a time.
 SCORE_BUDGET = 4_000_000
+# Items scored together where longer vectors go first.
+STRIP_ITEMS = 1024
 
 
 def round_half_up(values: np.ndarray, digits: int) -> np.ndarray:
@@ -61,6 +63,11 @@ class DotScorer:
         q = np.stack(queries[self.query_col].to_numpy()).astype(np.float64)
         return q @ prepared.T
 
+    def lengths(self, queries: pd.DataFrame, items: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """Lengths of both sides' vectors; no score exceeds the product of two of them."""
+        sides = (queries[self.query_col], items[self.item_col])
+        return tuple(np.linalg.norm(np.stack(side.to_numpy()).astype(np.float64), axis=1) for side in sides)
+
 
 def _flatten(lists: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """Row positions and concatenated values of a column of arrays."""
@@ -252,6 +259,8 @@ class _GroupScorer:
         # their best score so each id counts once in the local top-k.
         starts = np.flatnonzero(np.r_[True, iids[1:] != iids[:-1]])
         unique_iids = iids[starts]
+        if self.digits is None and hasattr(self.scorer, "lengths") and len(starts) == len(iids):
+            return self._by_length(queries, items, left_out)
         prepared = self.scorer.prepare(items)
         chunk = max(1, min(self.chunk, SCORE_BUDGET // max(1, len(iids))))
         out = []
@@ -276,6 +285,36 @@ class _GroupScorer:
                                      "score": chosen[keep]}))
         return pd.concat(out, ignore_index=True) if out else empty
 
+    def _by_length(self, queries: pd.DataFrame, items: pd.DataFrame, left_out: pd.DataFrame | None) -> pd.DataFrame:
+        """The same rows, for scores that two vectors' lengths bound.  Items are scored in strips, the
+        longest first; a query is done once no item left is long enough for its ``k`` best."""
+        query_lengths, item_lengths = self.scorer.lengths(queries, items)
+        order = np.argsort(-item_lengths, kind="stable")
+        qids = queries["qid"].to_numpy(dtype=np.int64)
+        found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]  # query row, item id, score
+        last = np.full(len(queries), -np.inf)  # score of each query's k-th item so far
+        for begin in range(0, len(order), STRIP_ITEMS):
+            reach = query_lengths * item_lengths[order[begin]]
+            open_ = np.flatnonzero(reach * (1 + 1e-9) + 1e-12 >= last)
+            if not len(open_):
+                break
+            strip = items.iloc[np.sort(order[begin:begin + STRIP_ITEMS])]  # by id, for ties
+            iids, prepared = strip["iid"].to_numpy(dtype=np.int64), self.scorer.prepare(strip)
+            for part in np.array_split(open_, -(-len(open_) * len(strip) // SCORE_BUDGET)):
+                scores = self.scorer.score(queries.iloc[part], prepared)
+                if self.exclude_self:
+                    scores[qids[part, None] == iids[None, :]] = np.nan
+                if left_out is not None:
+                    self._leave_out(scores, qids[part], iids, left_out)
+                rows, cols = best_columns(np.where(np.isnan(scores), -np.inf, scores), self.k)
+                found = [np.concatenate(pair) for pair in zip(found, (part[rows], iids[cols], scores[rows, cols]))]
+            row, iid, score = found
+            best = np.lexsort((iid, -score, row))
+            place = np.arange(len(best)) - np.searchsorted(row[best], row[best])
+            last[row[best][place == self.k - 1]] = score[best][place == self.k - 1]
+            found = [column[best][place < self.k] for column in found]
+        return pd.DataFrame({"qid": qids[found[0]], "iid": found[1], "score": found[2]})
+
     @staticmethod
     def _leave_out(scores: np.ndarray, qids: np.ndarray, iids: np.ndarray, pairs: pd.DataFrame) -> None:
         """Blank the scores of the given pairs in every row of their query."""
