@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelens.operators import features as feat
+from cinelens.operators import history
 from cinelens.operators import profiles as pf
 from cinelens.operators import ratings as rt
 from cinelens.plans.ingest import current
@@ -64,6 +65,17 @@ def train_test_split(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
     return rt.split_train_test(rt.center_ratings(current(spark, data_dir)), seed)
 
 
+def weekly_movie_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 movies that most users rated in each week, with their earlier places."""
+    t = TableSet(spark, data_dir)
+    return history.weekly_movie_charts(t.rating_log, t.movie_catalog)
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A training table for rating models: each rating with the facts known just before it."""
+    return history.point_in_time_features(TableSet(spark, data_dir).rating_log)
+
+
 def profile_rows(spark: SparkSession, data_dir: str,
                  ratings: DataFrame | None = None) -> DataFrame:
     """New users' answers to offered movies, as ratings."""
