@@ -10,21 +10,26 @@ from pyspark.sql import functions as F
 from cinelens.session import materialize
 
 #: Vectors of one tree, and queries that search it in one task.
-TREE_ROWS = 1 << 16
-QUERY_ROWS = 1 << 15
-#: Vectors that a page of a tree has room for, about.
-PAGE_ROWS = 128
+TREE_ROWS = 1 << 14
+QUERY_ROWS = 1 << 14
+#: Vectors of a leaf page and pages under an inner one, about.
+PAGE_ROWS = 64
+PAGE_NODES = 16
+#: Queries that search a tree side by side.
+BATCH_QUERIES = 1024
 SEED = 5
 QUERY_EVERY = 50
 TOP = 5
 
 
 class MetricTree:
-    """Pages of vectors, each with a centre and a covering radius; every vector knows its
-    distance from its page's centre.
+    """An M-tree: leaf pages hold vectors, inner pages hold pages.  Every page has a centre and a
+    radius that covers all vectors below it; every page and vector knows its distance from the
+    centre of the page above.
 
     One more coordinate gives all vectors the same length, so that the nearest
     vectors (by Euclidean distance) are those with the highest inner products.
+    Pages are numbered from the root down, those under one page next to each other.
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
@@ -32,13 +37,38 @@ class MetricTree:
         self.square = squares.max()
         lifted = np.column_stack((vectors, np.sqrt(self.square - squares)))
         draw = np.random.default_rng(SEED)
-        centres = lifted[np.sort(draw.choice(len(lifted), -(-len(lifted) // PAGE_ROWS), replace=False))]
-        page, apart = self._nearest(lifted, centres)
-        order = np.lexsort((apart, page))
-        self.ids, self.vectors, self.apart = ids[order], vectors[order], apart[order]
-        used, self.starts = np.unique(page[order], return_index=True)
-        self.stops = np.append(self.starts[1:], len(ids))
-        self.centres, self.radii = centres[used], self.apart[self.stops - 1]
+        levels, below = [], lifted  # from the leaves up: centres, and page and distance of each row below
+        while not levels or len(below) > 1:
+            size = PAGE_NODES if levels else PAGE_ROWS
+            centres = below[np.sort(draw.choice(len(below), -(-len(below) // size), replace=False))]
+            page, apart = self._nearest(below, centres)
+            used, page = np.unique(page, return_inverse=True)
+            levels.append((centres[used], page, apart))
+            below = centres[used]
+        place, first, pages = np.zeros(1, np.int64), 0, []  # place of each page in its level, from the root down
+        above = np.zeros(1)
+        for centres, page, apart in reversed(levels):
+            order = np.lexsort((apart, place[page]))
+            starts = np.searchsorted(place[page][order], np.arange(len(centres) + 1))
+            pages.append((centres[np.argsort(place)], above, starts, first))
+            first += len(centres)
+            place = np.argsort(order)
+            above = apart[order]
+        self.ids, self.vectors, self.apart, lifted = ids[order], vectors[order], above, lifted[order]
+        self.leaves = first - len(pages[-1][0])
+        self.centres = np.concatenate([centres for centres, *_ in pages])
+        self.from_above = np.concatenate([above for _, above, *_ in pages])
+        # Rows of a leaf are vectors, those of an inner page are pages of the next level.
+        shift = [at + len(centres) for centres, _, _, at in pages[:-1]] + [0]
+        self.starts = np.concatenate([starts[:-1] + n for (_, _, starts, _), n in zip(pages, shift)])
+        self.stops = np.concatenate([starts[1:] + n for (_, _, starts, _), n in zip(pages, shift)])
+        self.radii = np.zeros(first)
+        bounds = np.arange(len(ids) + 1)
+        for centres, _, starts, at in reversed(pages):
+            bounds = bounds[starts]  # first vector below each page
+            apart = np.linalg.norm(lifted - np.repeat(centres, np.diff(bounds), axis=0), axis=1)
+            self.radii[at:at + len(centres)] = np.maximum.reduceat(apart, bounds[:-1])
+        self.measured = 0  # distances between queries and centres computed so far
 
     @staticmethod
     def _distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -56,51 +86,72 @@ class MetricTree:
         """Ids and inner products of the best ``k`` vectors for each query (score ``-inf`` if
         there are fewer), without those that have the query's own id.
 
-        Every query visits its pages in order of the least distance that a vector in
-        them can have, and ends when that is more than its k-th best.  In a page, only
-        vectors are compared whose stored distance from the centre leaves them a chance.
+        Every query opens the page that can hold the nearest vector of all pages it has
+        met, and ends when no page can beat its k-th best.  The distance to a page or vector
+        is computed only if the stored distances leave it a chance.
         """
         best = np.full((len(queries), k), -np.inf)
         best_ids = np.full((len(queries), k), np.iinfo(np.int64).max)
-        squares = np.einsum("ij,ij->i", queries, queries)
-        for at in range(0, len(queries), 1024):
-            part = slice(at, at + 1024)
-            self._search(ids[part], queries[part], squares[part], best[part], best_ids[part], k)
+        for at in range(0, len(queries), BATCH_QUERIES):
+            part = slice(at, at + BATCH_QUERIES)
+            self._search(ids[part], queries[part], best[part], best_ids[part])
         return best_ids, best
 
-    def _search(self, ids, queries, squares, best, best_ids, k) -> None:
-        away = self._distances(np.column_stack((queries, np.zeros(len(queries)))), self.centres)
-        least = away - self.radii
-        order = np.argsort(least, axis=1)
-        reach = np.full(len(queries), np.inf)  # distance of the k-th best so far
+    def _search(self, ids: np.ndarray, queries: np.ndarray, best: np.ndarray, best_ids: np.ndarray) -> None:
+        squares = np.einsum("ij,ij->i", queries, queries)
+        lifted = np.column_stack((queries, np.zeros(len(queries))))
         slack = 1e-6 * (1 + np.sqrt(self.square) + np.sqrt(squares))
-        active = np.arange(len(queries))
-        for step in range(len(self.centres)):
-            page = order[active, step]
-            active = active[least[active, page] <= reach[active] + slack[active]]
-            if not len(active):
+        reach = np.full(len(queries), np.inf)  # distance of the k-th best so far, and slack
+        away = np.full((len(queries), len(self.centres)), np.inf)
+        least = away.copy()  # nearest that a vector in the page can be; infinite if not met, or done
+        away[:, 0], least[:, 0] = self._distances(lifted, self.centres[:1])[:, 0], 0
+        while True:
+            page = least.argmin(axis=1)
+            nearest = least.min(axis=1)
+            wanted = page[(nearest <= reach) & (nearest < np.inf)]
+            if not len(wanted):
                 return
-            page = order[active, step]
-            by_page = np.argsort(page, kind="stable")
-            cuts = np.flatnonzero(np.append(True, np.diff(page[by_page]) != 0))
-            for group in np.split(active[by_page], cuts[1:]):
-                at = order[group[0], step]
-                bound = reach[group] + slack[group]
-                apart = self.apart[self.starts[at]:self.stops[at]]
-                low = self.starts[at] + np.searchsorted(apart, (away[group, at] - bound).min())
-                high = self.starts[at] + np.searchsorted(apart, (away[group, at] + bound).max(), side="right")
-                scores = queries[group] @ self.vectors[low:high].T
-                scores[ids[group][:, None] == self.ids[low:high]] = -np.inf
-                better = (scores >= best[group, -1:]).any(axis=1) if high > low else np.zeros(len(group), bool)
-                if not better.any():
+            for at in np.unique(wanted):
+                # Queries that know k vectors join in if the page still has a chance: one call serves many.
+                group = np.flatnonzero((least[:, at] < np.inf) & (least[:, at] <= reach) & ((page == at) | (reach < np.inf)))
+                least[group, at] = np.inf
+                if at < self.leaves:
+                    self._open(at, group, lifted, reach, away, least)
                     continue
-                rows = group[better]
-                scores = np.column_stack((best[rows], scores[better]))
-                names = np.column_stack((best_ids[rows], np.broadcast_to(self.ids[low:high], (len(rows), high - low))))
-                names = np.where(np.isneginf(scores), np.iinfo(np.int64).max, names)
-                top = np.lexsort((names, -scores), axis=1)[:, :k]
-                best[rows], best_ids[rows] = np.take_along_axis(scores, top, 1), np.take_along_axis(names, top, 1)
-                reach[rows] = np.sqrt(np.maximum(squares[rows] + self.square - 2 * best[rows, -1], 0))
+                changed = self._compare(at, group, ids, queries, reach, away, best, best_ids)
+                reach[changed] = np.sqrt(np.maximum(squares[changed] + self.square - 2 * best[changed, -1], 0)) + slack[changed]
+
+    def _open(self, at: int, group: np.ndarray, lifted: np.ndarray, reach: np.ndarray, away: np.ndarray, least: np.ndarray) -> None:
+        """Meet the pages under an inner page."""
+        pages = np.arange(self.starts[at], self.stops[at])
+        # By the triangle inequality, before any new distance is known.
+        chance = np.abs(away[group, at, None] - self.from_above[pages]) - self.radii[pages] <= reach[group, None]
+        pages, chance = pages[chance.any(axis=0)], chance[:, chance.any(axis=0)]
+        found = self._distances(lifted[group], self.centres[pages])
+        self.measured += found.size
+        away[group[:, None], pages] = found
+        least[group[:, None], pages] = np.where(chance, np.maximum(found - self.radii[pages], 0), np.inf)
+
+    def _compare(self, at: int, group: np.ndarray, ids: np.ndarray, queries: np.ndarray, reach: np.ndarray, away: np.ndarray,
+                 best: np.ndarray, best_ids: np.ndarray) -> np.ndarray:
+        """Score the vectors of a leaf; returns the queries whose best have changed."""
+        apart = self.apart[self.starts[at]:self.stops[at]]
+        if not len(group):
+            return group
+        low = self.starts[at] + np.searchsorted(apart, (away[group, at] - reach[group]).min())
+        high = self.starts[at] + np.searchsorted(apart, (away[group, at] + reach[group]).max(), side="right")
+        if high <= low:
+            return group[:0]
+        scores = queries[group] @ self.vectors[low:high].T
+        scores[ids[group][:, None] == self.ids[low:high]] = -np.inf
+        better = (scores >= best[group, -1:]).any(axis=1)
+        rows = group[better]
+        scores = np.column_stack((best[rows], scores[better]))
+        names = np.column_stack((best_ids[rows], np.broadcast_to(self.ids[low:high], (len(rows), high - low))))
+        names = np.where(np.isneginf(scores), np.iinfo(np.int64).max, names)
+        top = np.lexsort((names, -scores), axis=1)[:, :best.shape[1]]
+        best[rows], best_ids[rows] = np.take_along_axis(scores, top, 1), np.take_along_axis(names, top, 1)
+        return rows
 
 
 def whole_vector(vector: str, scale: int = 256) -> Column:
