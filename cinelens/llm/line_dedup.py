@@ -7,7 +7,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelens.llm.components import connected_components
@@ -15,26 +15,98 @@ from cinelens.llm.labels import quoted
 from cinelens.llm.text import BASE, LOWER, SpanHashes, blocks, flat, mix, small_batches, word_spans
 from cinelens.session import materialize
 
-#: Words drawn from each line, each by another order of all words.  Long words come first more often,
-#: so two lines draw the same word about as often as they share bytes.
-DRAWS = 16
-#: Lines are compared if they agree in all draws of one set: these, counted from any draw on.
-DRAW_SET = (0, 1, 3, 7)
-#: Lines of few words lose more of them by one change, so smaller sets count for them too.
-SHORT_LINE, SHORT_SET = 12, (0, 1, 3)
+#: Blocks of a line's fingerprint, and bits of each.  A word votes on the bits of one block only, so a
+#: changed word touches two blocks at most and the others stay as they are.
+BLOCKS, BLOCK_BITS = 8, 33
+#: Long lines are compared if they agree in one block, short ones if they agree in two of four pairs of
+#: blocks.  Lines of a length between count as both.
+LONG_LINE = 12
+#: Short lines deal their words to blocks in several ways: each way with the most words it is for.
+SHORT_LINES = (26, 26, 14, 14)
+#: Longer words (in bytes), such as lines in scripts without spaces, vote in pieces.
+LONG_WORD = 24
 MIN_SIMILARITY = 0.8
-#: Shorter lines are only compared exactly.
-MIN_WORDS = 5
 #: Lines of one block value that are compared in one piece.
 TILE_ROWS = 4096
 
-FACTORS = mix(np.arange(1, DRAWS + 1, dtype=np.uint64) * np.uint64(BASE)) | np.uint64(1)
-LINE = "line int, key long, draws array<int>, n_words int"
+LINE = "line int, key long, blocks array<long>"
+#: Three counters side by side in one number, for each value of three bits.
+LANE_BITS = 21
+LANES = np.array([sum((bits >> n & 1) << LANE_BITS * n for n in range(3)) for bits in range(8)], np.int64)
+
+
+def _times(values: np.ndarray, factor: int) -> np.ndarray:
+    return values * np.uint64((factor * BASE | 1) % (1 << 64))
+
+
+def _pieces(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of every word, long ones cut where their own bytes say so: a change
+    moves only the cuts beside it."""
+    long_ = ends - starts > LONG_WORD
+    if not long_.any():
+        return starts, ends
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[starts[long_] + 3] = 1
+    inside[ends[long_]] = -1
+    at = np.flatnonzero(np.cumsum(inside, dtype=np.int8))
+    before = data[at - 3].astype(np.uint64) << np.uint64(16) | data[at - 2].astype(np.uint64) << np.uint64(8) | data[at - 1]
+    cuts = at[mix(_times(before + np.uint64(1), 1)) >> np.uint64(61) == 0]
+    return np.sort(np.concatenate((starts, cuts))), np.sort(np.concatenate((ends, cuts)))
+
+
+def _fingerprints(words: np.ndarray, sizes: np.ndarray, line: np.ndarray, n_lines: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """SimHash of every line, block by block, with the number and bytes of the words that voted.
+    Words vote by their length."""
+    slot = line * BLOCKS + (words >> np.uint64(61)).astype(np.int64)
+    order = np.argsort(slot)
+    slot, words = slot[order], words[order].view(np.int64)
+    weights = sizes[order] * 4 + (words >> 56 & 3)  # words of one length rarely tie
+    first = np.flatnonzero(np.append(True, slot[1:] != slot[:-1]))
+    total = np.add.reduceat(weights, first)
+    bits = np.zeros(len(first), np.int64)
+    for at in range(0, BLOCK_BITS, 3):
+        votes = np.add.reduceat(LANES[words >> at & 7] * weights, first)
+        for n in range(3):
+            bits |= ((votes >> LANE_BITS * n & (1 << LANE_BITS) - 1) * 2 > total).astype(np.int64) << at + n
+    prints, heavy = np.zeros((2, n_lines * BLOCKS), np.int64)
+    prints[slot[first]], heavy[slot[first]] = bits + 1, np.add.reduceat(sizes[order], first)
+    count = np.bincount(slot, minlength=n_lines * BLOCKS)
+    return prints.view(np.uint64).reshape(-1, BLOCKS), count.reshape(-1, BLOCKS), heavy.reshape(-1, BLOCKS)
+
+
+def _block_values(words: np.ndarray, sizes: np.ndarray, line: np.ndarray, n_lines: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lines and the values under which they meet others: blocks of their fingerprints that
+    stand for enough of the line."""
+    n_words = np.bincount(line, minlength=n_lines)
+    found = []
+    for deal, most in enumerate(SHORT_LINES):
+        if deal:
+            kept = (n_words <= most)[line]
+            words, sizes, line = words[kept], sizes[kept], line[kept]
+        if not len(words):
+            break
+        prints, count, heavy = _fingerprints(mix(_times(words, 2 * deal + 3)), sizes, line, n_lines)
+        if not deal:
+            for n in range(BLOCKS):
+                rows = np.flatnonzero((n_words >= LONG_LINE) & (count[:, n] > 1))
+                found.append((rows, mix(_times(prints[rows, n], n + 1))))
+            whole = heavy.sum(axis=1)
+        pairs = mix(_times(prints[:, ::2], 21)) + prints[:, 1::2]
+        count, heavy = count[:, ::2] + count[:, 1::2], heavy[:, ::2] + heavy[:, 1::2]
+        for a in range(BLOCKS // 2):
+            for b in range(a):
+                held, words_held = heavy[:, a] + heavy[:, b], count[:, a] + count[:, b]
+                rows = np.flatnonzero((n_words <= most) & np.where(words_held > 1, held * 3 >= whole, held * 2 >= whole))
+                value = _times(mix(_times(pairs[rows, a], 31)) + pairs[rows, b], 100 * deal + 10 * a + b + 41)
+                found.append((rows, mix(value)))
+    rows, values = map(np.concatenate, zip(*found))
+    order = np.argsort(rows, kind="stable")
+    return rows[order], values[order]
 
 
 def line_prints(texts: pa.Array) -> pa.Array:
-    """For each text its lines that hold a word: number, hash of the normalised
-    line (A-Z lower-cased, words joined by one space), words drawn from it, and number of words."""
+    """For each text its lines that hold a word: number, hash of the normalised line (A-Z
+    lower-cased, words joined by one space), and block values of its fingerprint."""
     parts = []
     for block in blocks(texts):
         data, bounds = flat(block)
@@ -45,23 +117,24 @@ def line_prints(texts: pa.Array) -> pa.Array:
         line_of = np.searchsorted(breaks, starts)
         line_of = line_of - np.searchsorted(breaks, bounds[:-1])[text_of]  # counted from 0 in each text
         first = np.flatnonzero(np.append(True, (text_of[1:] != text_of[:-1]) | (line_of[1:] != line_of[:-1]))[:len(starts)])
-        sizes = np.diff(first, append=len(starts))
-        words = SpanHashes(data).of(starts, ends)
-        place = np.arange(len(words)) - np.repeat(first, sizes)
-        keys = np.add.reduceat(mix(words + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), first) if len(first) else words
-        draws = np.zeros((len(first), DRAWS), np.float32)
-        share = (1 / (ends - starts)).astype(np.float32)
-        for n in range(DRAWS if len(first) else 0):
-            rank = (words * FACTORS[n] >> np.uint64(40)).astype(np.float32) + np.float32(1)
-            draws[:, n] = np.minimum.reduceat(rank * share, first)
-        drawn = pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1, dtype=np.int32) * DRAWS), pa.array(draws.view(np.int32).ravel()))
+        keys, values, cuts = np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(1, np.int32)
+        if len(first):
+            hashes = SpanHashes(data)
+            words = hashes.of(starts, ends)
+            place = np.arange(len(words)) - np.repeat(first, np.diff(first, append=len(starts)))
+            keys = np.add.reduceat(mix(words + place.astype(np.uint64) * np.uint64(BASE)), first)
+            begin, end = _pieces(data, starts, ends)
+            if len(begin) > len(starts):
+                words = hashes.of(begin, end)
+            rows, values = _block_values(words, end - begin, np.searchsorted(starts[first], begin, side="right") - 1, len(first))
+            cuts = np.searchsorted(rows, np.arange(len(first) + 1)).astype(np.int32)
         lines = pa.StructArray.from_arrays([
-            pa.array(line_of[first].astype(np.int32)), pa.array(keys.view(np.int64)), drawn,
-            pa.array(sizes.astype(np.int32))], ["line", "key", "draws", "n_words"])
-        cuts = np.searchsorted(text_of[first], np.arange(len(block) + 1)).astype(np.int32)
-        parts.append(pa.ListArray.from_arrays(pa.array(cuts), lines))
+            pa.array(line_of[first].astype(np.int32)), pa.array(keys.view(np.int64)),
+            pa.ListArray.from_arrays(pa.array(cuts), pa.array(values.view(np.int64)))], ["line", "key", "blocks"])
+        ends_ = np.searchsorted(text_of[first], np.arange(len(block) + 1)).astype(np.int32)
+        parts.append(pa.ListArray.from_arrays(pa.array(ends_), lines))
     return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.struct(
-        [("line", pa.int32()), ("key", pa.int64()), ("draws", pa.list_(pa.int32())), ("n_words", pa.int32())])))
+        [("line", pa.int32()), ("key", pa.int64()), ("blocks", pa.list_(pa.int64()))])))
 
 
 def distance(a: bytes, b: bytes, most: int | None = None) -> int:
@@ -97,19 +170,10 @@ def similar(a: bytes, b: bytes, at_least: float = MIN_SIMILARITY) -> bool:
     return abs(len(a) - len(b)) <= most and distance(a, b, most) <= most
 
 
-def _buckets() -> Column:
-    """One number for each set of draws, made of the set and the words drawn."""
-
-    def of(draws: tuple[int, ...]) -> Column:
-        return F.array(*(F.xxhash64(F.lit(n), *(F.col("draws")[(n + i) % DRAWS] for i in draws)) for n in range(DRAWS)))
-
-    return F.when(F.col("n_words") <= SHORT_LINE, F.concat(of(DRAW_SET), of(SHORT_SET))).otherwise(of(DRAW_SET))
-
-
 def shared_buckets(lines: DataFrame) -> DataFrame:
-    """For each of the distinct lines ``(key, draws, n_words)`` that has company the buckets to
+    """For each of the distinct lines ``(key, blocks)`` that has company the buckets to
     compare it in, with their sizes.  Of buckets that hold the same lines one is enough."""
-    dealt = lines.select(F.explode(_buckets()).alias("bucket"), "key")
+    dealt = lines.select(F.explode("blocks").alias("bucket"), "key")
     sizes = dealt.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("key")).alias("held")).where("size > 1")
     sizes = materialize(sizes.groupBy("held", "size").agg(F.min("bucket").alias("bucket")).select("bucket", "size"), "line_buckets")
     return dealt.join(sizes, "bucket").groupBy("key").agg(F.collect_list(F.struct("bucket", "size")).alias("buckets"))
@@ -182,17 +246,15 @@ def repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """The lines to remove: ``(doc_id, text_hash, lines)`` with line numbers from 0.
 
     Lines form a group if they are equal but for case and spacing, or if chains of
-    similar ones connect them (MIN_WORDS words or more).  The first line of each
+    similar ones connect them.  The first line of each
     group stays: that of the smallest doc_id (null first), then text hash, then
     number.  Rows that repeat id and text count as one document.  Lines without a
     word, and null texts, have no part in this.
     """
     hashed = docs.select("doc_id", F.col(text).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     lines = hashed.select("doc_id", "text_hash", F.explode(F.arrow_udf(line_prints, f"array<struct<{LINE}>>")("text")).alias("l"))
-    lines = materialize(lines.select(F.struct("doc_id", "text_hash", "l.line").alias("at"), "l.key", "l.draws", "l.n_words"), "lines")
-    long_ = lines.where(F.col("n_words") >= MIN_WORDS)
-    distinct = materialize(long_.groupBy("key").agg(
-        F.first("draws").alias("draws"), F.first("n_words").alias("n_words"), F.min("at").alias("at")), "distinct_lines")
+    lines = materialize(lines.select(F.struct("doc_id", "text_hash", "l.line").alias("at"), "l.key", "l.blocks"), "lines")
+    distinct = materialize(lines.groupBy("key").agg(F.first("blocks").alias("blocks"), F.min("at").alias("at")), "distinct_lines")
     close = materialize(shared_buckets(distinct), "close_lines")
     picked = distinct.join(close, "key").groupBy("at.doc_id", "at.text_hash").agg(
         F.sort_array(F.collect_list(F.struct("at.line", "key", "buckets"))).alias("picked"))
