@@ -25,6 +25,8 @@ LONG_LINE = 12
 SHORT_LINES = (26, 26, 14, 14)
 #: Longer words (in bytes), such as lines in scripts without spaces, vote in pieces.
 LONG_WORD = 24
+#: Bytes that a block of a long line stands for at least: articles alone meet in too many lines.
+BLOCK_BYTES_LEAST = 12
 MIN_SIMILARITY = 0.8
 #: Lines of one block value that are compared in one piece.
 TILE_ROWS = 4096
@@ -56,20 +58,20 @@ def _pieces(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.
 
 def _fingerprints(words: np.ndarray, sizes: np.ndarray, line: np.ndarray, n_lines: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """SimHash of every line, block by block, with the number and bytes of the words that voted.
-    Words vote by their length."""
-    slot = line * BLOCKS + (words >> np.uint64(61)).astype(np.int64)
-    order = np.argsort(slot)
-    slot, words = slot[order], words[order].view(np.int64)
-    weights = sizes[order] * 4 + (words >> 56 & 3)  # words of one length rarely tie
+    Repeats vote once, and of two words both must agree on a bit, so no single word decides a block."""
+    order = np.lexsort((words, line))  # by block too, which the highest bits name
+    order = order[np.append(True, (np.diff(words[order]) != 0) | (np.diff(line[order]) != 0))]
+    words, sizes = words[order], sizes[order]
+    slot, words = line[order] * BLOCKS + (words >> np.uint64(61)).astype(np.int64), words.view(np.int64)
     first = np.flatnonzero(np.append(True, slot[1:] != slot[:-1]))
-    total = np.add.reduceat(weights, first)
+    total = np.diff(first, append=len(slot))
     bits = np.zeros(len(first), np.int64)
     for at in range(0, BLOCK_BITS, 3):
-        votes = np.add.reduceat(LANES[words >> at & 7] * weights, first)
+        votes = np.add.reduceat(LANES[words >> at & 7], first)
         for n in range(3):
             bits |= ((votes >> LANE_BITS * n & (1 << LANE_BITS) - 1) * 2 > total).astype(np.int64) << at + n
     prints, heavy = np.zeros((2, n_lines * BLOCKS), np.int64)
-    prints[slot[first]], heavy[slot[first]] = bits + 1, np.add.reduceat(sizes[order], first)
+    prints[slot[first]], heavy[slot[first]] = bits + 1, np.add.reduceat(sizes, first)
     count = np.bincount(slot, minlength=n_lines * BLOCKS)
     return prints.view(np.uint64).reshape(-1, BLOCKS), count.reshape(-1, BLOCKS), heavy.reshape(-1, BLOCKS)
 
@@ -88,7 +90,7 @@ def _block_values(words: np.ndarray, sizes: np.ndarray, line: np.ndarray, n_line
         prints, count, heavy = _fingerprints(mix(_times(words, 2 * deal + 3)), sizes, line, n_lines)
         if not deal:
             for n in range(BLOCKS):
-                rows = np.flatnonzero((n_words >= LONG_LINE) & (count[:, n] > 1))
+                rows = np.flatnonzero((n_words >= LONG_LINE) & (count[:, n] > 1) & (heavy[:, n] >= BLOCK_BYTES_LEAST))
                 found.append((rows, mix(_times(prints[rows, n], n + 1))))
             whole = heavy.sum(axis=1)
         pairs = mix(_times(prints[:, ::2], 21)) + prints[:, 1::2]
