@@ -34,11 +34,16 @@ def training_labels(labels: DataFrame, target: str) -> DataFrame:
         .withColumn("fold", id_fold("doc_id", LABEL_FOLDS))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, rows: int) -> tuple[pa.Array, np.ndarray]:
-    """Texts and labels of at most ``rows`` labelled documents, the first in order of an id hash."""
+def labelled_documents(docs: DataFrame, labels: DataFrame, target: str, rows: int) -> DataFrame:
+    """``(doc_id, text, label)`` of at most ``rows`` labelled documents, the first in order of an id hash."""
     picked = training_labels(labels, target).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    table = texts.join(F.broadcast(picked), "doc_id").toArrow()
+    return texts.join(F.broadcast(picked), "doc_id").select("doc_id", "text", "label")
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, rows: int) -> tuple[pa.Array, np.ndarray]:
+    """Texts and labels of ``labelled_documents``, in order of id and text."""
+    table = labelled_documents(docs, labels, target, rows).toArrow()
     table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
     text = table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string())
     return text, table["label"].to_numpy().astype(np.int64)

@@ -80,9 +80,10 @@ def block_counts(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
-def block_ngrams(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def block_ngrams(data: np.ndarray, bounds: np.ndarray,
+                 char_sizes: tuple[int, ...] = CHAR_SIZES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Buckets of all n-grams of a block, one kind at a time: single words, word pairs, and
-    runs of CHAR_SIZES bytes.  Each comes with the spans of the texts in it, which leave
+    runs of ``char_sizes`` bytes.  Each comes with the spans of the texts in it, which leave
     out n-grams that reach into the next text."""
     bits = BUCKETS.bit_length() - 1
     starts, ends, first_word = word_spans(data, bounds)
@@ -93,7 +94,7 @@ def block_ngrams(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndar
         first = np.minimum(first_word[:-1], len(pairs))
         yield (pairs >> np.uint64(64 - bits)).astype(np.int32), first, np.maximum(first, first_word[1:] - 1)
     wide = data.astype(np.uint32)
-    for size in CHAR_SIZES:
+    for size in char_sizes:
         if len(data) >= size:
             n = len(data) - size + 1
             grams = wide[:n].copy()
@@ -105,10 +106,10 @@ def block_ngrams(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndar
             yield (grams >> np.uint32(32 - bits)).astype(np.int32), first, np.maximum(first, bounds[1:] - size + 1)
 
 
-def block_scores(data: np.ndarray, bounds: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def block_scores(data: np.ndarray, bounds: np.ndarray, weights: np.ndarray, char_sizes: tuple[int, ...] = CHAR_SIZES) -> np.ndarray:
     """Mean weight of each text's n-grams, summed over their kinds."""
     total = np.zeros(len(bounds) - 1)
-    for buckets, first, stop in block_ngrams(data, bounds):
+    for buckets, first, stop in block_ngrams(data, bounds, char_sizes):
         total += span_sums(weights[buckets], first, stop) / np.maximum(stop - first, 1)
     return total
 
