@@ -27,6 +27,10 @@ SHORT_LINES = (26, 26, 14, 14)
 LONG_WORD = 24
 #: Bytes that a block of a long line stands for at least: articles alone meet in too many lines.
 BLOCK_BYTES_LEAST = 12
+#: Bits that hold the bytes of a word (longer ones count as the most they can say), and those that vote.
+SIZE_BITS, VOTES = 9, np.uint64((1 << BLOCK_BITS) - 1)
+#: Lines whose words fit one sort: what is left of 64 bits names line and block.
+LINES_AT_ONCE = (1 << 64 - BLOCK_BITS - SIZE_BITS) // BLOCKS
 MIN_SIMILARITY = 0.8
 #: Lines of one block value that are compared in one piece.
 TILE_ROWS = 4096
@@ -59,10 +63,14 @@ def _pieces(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.
 def _fingerprints(words: np.ndarray, sizes: np.ndarray, line: np.ndarray, n_lines: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """SimHash of every line, block by block, with the number and bytes of the words that voted.
     Repeats vote once, and of two words both must agree on a bit, so no single word decides a block."""
-    order = np.lexsort((words, line))  # by block too, which the highest bits name
-    order = order[np.append(True, (np.diff(words[order]) != 0) | (np.diff(line[order]) != 0))]
-    words, sizes = words[order], sizes[order]
-    slot, words = line[order] * BLOCKS + (words >> np.uint64(61)).astype(np.int64), words.view(np.int64)
+    # Line, block, votes and size of a word in one number, which sorts faster than four.
+    most = (1 << SIZE_BITS) - 1
+    packed = (line * BLOCKS + (words >> np.uint64(61)).astype(np.int64)) << BLOCK_BITS | (words & VOTES).astype(np.int64)
+    packed = np.sort(packed.view(np.uint64) << np.uint64(SIZE_BITS) | np.minimum(sizes, most).astype(np.uint64))
+    votes = packed >> np.uint64(SIZE_BITS)
+    kept = np.append(True, votes[1:] != votes[:-1])
+    sizes, words = (packed[kept] & np.uint64(most)).astype(np.int64), votes[kept].view(np.int64)
+    slot = words >> BLOCK_BITS
     first = np.flatnonzero(np.append(True, slot[1:] != slot[:-1]))
     total = np.diff(first, append=len(slot))
     bits = np.zeros(len(first), np.int64)
@@ -78,7 +86,14 @@ def _fingerprints(words: np.ndarray, sizes: np.ndarray, line: np.ndarray, n_line
 
 def _block_values(words: np.ndarray, sizes: np.ndarray, line: np.ndarray, n_lines: int) -> tuple[np.ndarray, np.ndarray]:
     """Lines and the values under which they meet others: blocks of their fingerprints that
-    stand for enough of the line."""
+    stand for enough of the line.  Words come in order of their lines."""
+    if n_lines > LINES_AT_ONCE:
+        parts = []
+        for low in range(0, n_lines, LINES_AT_ONCE):
+            a, b = np.searchsorted(line, (low, low + LINES_AT_ONCE))
+            rows, values = _block_values(words[a:b], sizes[a:b], line[a:b] - low, min(LINES_AT_ONCE, n_lines - low))
+            parts.append((rows + low, values))
+        return tuple(map(np.concatenate, zip(*parts)))
     n_words = np.bincount(line, minlength=n_lines)
     found = []
     for deal, most in enumerate(SHORT_LINES):
