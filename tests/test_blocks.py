@@ -33,3 +33,26 @@ def test_short_vectors_are_skipped_and_the_best_stay(monkeypatch):
                 for i in sorted((i for i in range(1000) if (q, i) not in left_out), key=lambda i: (-products[q, i], i))[:7]}
     assert set(found.itertuples(index=False, name=None)) == expected
     assert scorer.scored < 60 * 1000 / 2
+
+
+def test_far_tastes_are_skipped_and_the_nearest_stay(monkeypatch):
+    """Many cosines tie after rounding; a target may be an item itself, and some targets share no key."""
+    monkeypatch.setattr(blocks, "CENTRE_ITEMS", 20)
+    monkeypatch.setattr(blocks, "CENTRES_AT_ONCE", 3)
+    draw = np.random.default_rng(5)
+    counts = draw.integers(0, 4, (900, 6)) * (draw.random((900, 6)) < 0.5)
+    counts[counts.sum(axis=1) == 0, 0] = 1
+    keys = np.array(list("abcdef"), dtype=object)
+    frame = pd.DataFrame({"iid": range(900), "keys": [keys[row > 0] for row in counts], "counts": [row[row > 0] for row in counts]})
+    asked = frame[::9].rename(columns={"iid": "qid"})
+    asked = pd.concat([asked, pd.DataFrame({"qid": [2000], "keys": [np.array(["z"], dtype=object)], "counts": [np.array([2])]})])
+    found = blocks._GroupScorer(blocks.CountCosineScorer(), 5, 6, True, 1024)(asked, frame)
+    plain = np.vstack([counts[::9], np.zeros(6)]) @ counts.T / np.outer([*np.linalg.norm(counts[::9], axis=1), 2], np.linalg.norm(counts, axis=1))
+    expected = [(q, i) for q, row in zip(asked["qid"], np.round(plain, 6)) for i in sorted(set(range(900)) - {q}, key=lambda i: (-row[i], i))[:5]]
+    assert list(zip(found["qid"], found["iid"])) == expected
+
+
+def test_items_are_copied_to_few_blocks_of_short_vectors(spark):
+    """However many queries there are, blocks grow rather than multiply once all cores have work."""
+    _, many = blocks._sized(spark.range(400_000), None, blocks.SHORT_VECTORS["query_rows_per_block"], blocks.SPREAD)
+    assert many == blocks.SPREAD
