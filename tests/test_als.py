@@ -103,7 +103,8 @@ def test_recommend_leaves_out_excluded_pairs(spark, model):
 
 
 def test_blocks_follow_the_number_of_ratings():
-    assert [als.block_count(n) for n in (0, 1_000_000, 2_000_000, 10**8, 10**10)] == [4, 4, 8, 64, 500]
+    assert [als.block_count(n) for n in (0, 1_000_000, 2_000_000, 10**8, 10**10)] == [4, 4, 8, 16, 500]
+    assert [als.movie_block_count(n) for n in (0, 10**8, 10**9)] == [4, 4, 20]
 
 
 def test_implicit_model_ignores_stars_and_finds_the_own_group(spark):
