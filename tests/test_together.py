@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from cinelens.operators.together import movies_liked_together
+from cinelens.operators.together import _likes_of_tiles, movies_liked_together
 
 LIKED = "user_id bigint, movie_id bigint"
 CATALOG = "movie_id bigint, title string"
@@ -47,5 +47,12 @@ def test_one_users_likes_are_spread_over_tiles(spark):
     assert "hashpartitioning(low" in plan and "CartesianProduct" not in plan
 
 
+def test_likes_go_only_to_tiles_that_need_them(spark):
+    """However many blocks there are, two likes meet in one tile, and a single like in none."""
+    likes = spark.createDataFrame([(1, 0, 3), (1, 90, 4), (2, 5, 0), (3, 7, 1), (3, 7, 2)], "user_id long, block int, number int")
+    found = {(r.low, r.high, tuple(sorted(r.left)), tuple(sorted(r.right))) for r in _likes_of_tiles(likes, 1).collect()}
+    assert found == {(0, 90, (3,), (4,)), (7, 7, (1, 2), (1, 2))}
+
+
 def test_no_likes_give_no_rows(spark):
     assert movies_liked_together(spark.createDataFrame([], LIKED), spark.createDataFrame([(1, "a")], CATALOG)).count() == 0
