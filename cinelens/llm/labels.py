@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,6 +36,36 @@ def training_labels(labels: DataFrame, target: str) -> DataFrame:
         .withColumn("fold", id_fold("doc_id", LABEL_FOLDS))
 
 
+def dealt_documents(docs: DataFrame, labels: DataFrame, target: str, rows: int) -> DataFrame:
+    """``(part, doc_id, text, label)`` of every labelled document, in parts of about ``rows`` documents."""
+    known = training_labels(labels, target)
+    parts = max(1, round(known.count() / rows))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # Labels may be as many as documents, so they aren't broadcast.
+    return texts.where(~is_held_out()).join(known.hint("merge"), "doc_id").select(F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part"), "doc_id", "text", "label")
+
+
+def mean_weights(docs: DataFrame, labels: DataFrame, target: str, rows: int, size: int,
+                 learn: Callable[[pa.Array, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The ``size`` weights of a linear model that learns from every labelled document.
+
+    ``learn(texts, labels)`` fits one part of about ``rows`` documents, and each part is fitted in
+    one task.  The model is the mean of all fits, in which every document counts the same.
+    """
+    def fit(part: pa.Table) -> pa.Table:
+        part = part.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
+        found = learn(part["text"].combine_chunks(), part["label"].to_numpy().astype(np.int64))
+        found = np.append(found, 1.0) * part.num_rows  # the last entry adds up the documents
+        at = np.flatnonzero(found)
+        return pa.table({"position": at, "weight": found[at]})
+
+    fits = dealt_documents(docs, labels, target, rows).groupBy("part").applyInArrow(fit, "position long, weight double")
+    total = fits.groupBy("position").agg(F.sum("weight").alias("weight")).toArrow()
+    weights = np.zeros(size + 1)
+    weights[total["position"].to_numpy()] = total["weight"].to_numpy()
+    return weights[:-1] / max(weights[-1], 1.0)
+
+
 def labelled_documents(docs: DataFrame, labels: DataFrame, target: str, rows: int) -> DataFrame:
     """``(doc_id, text, label)`` of at most ``rows`` labelled documents, the first in order of an id hash."""
     picked = training_labels(labels, target).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)

@@ -8,13 +8,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelens.llm.labels import is_held_out, labelled_documents
+from cinelens.llm.labels import is_held_out, mean_weights
 from cinelens.llm.quality_rules import BUCKETS as FINE_BUCKETS
 from cinelens.llm.quality_rules import block_counts, block_ngrams, block_scores
 from cinelens.llm.text import IS_SPACE, blocks, flat, per_text, small_batches
 
-#: Labelled documents that the ranking learns from at most.
-FIT_ROWS = 10_000
+#: Labelled documents that one task learns from; the ranking is the mean of what all tasks learn.
+FIT_ROWS = 5_000
 #: Preference pairs drawn from them.
 PAIRS = 60_000
 SEED = 7
@@ -47,6 +47,7 @@ def features(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 N_FEATURES = 2 * (len(KINDS) + 2) + 4
+N_WEIGHTS = 1 + N_FEATURES + BUCKETS
 
 
 def gram_shares(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,68 +105,67 @@ def word_weights(learnt: pa.Array, better: np.ndarray, worse: np.ndarray) -> np.
     return weights / spread
 
 
-class Ranking:
-    """Linear strength of a document, from its surface (``features``) and its words (``gram_shares``).
+def learn(texts: pa.Array, labels: np.ndarray, decay: float = 1e-3) -> np.ndarray:
+    """Weights of a ``Ranking``.
 
-    All weights maximise the Bradley-Terry likelihood that the better document of each
-    pair is the stronger one.  Those of words are learnt on either half of the documents
+    They maximise the Bradley-Terry likelihood that the better document of each pair is
+    the stronger one.  Those of words are learnt on either half of the documents
     and judge the other half; what they say there is one more feature beside the surface.
-    ``cut`` is the strength below which the share of poor documents lies.  Without both
+    Strengths are above 0 but for the share of poor documents.  Without both
     good and poor documents there is nothing to compare, and all are alike.
     """
+    n, found = len(texts), np.zeros(N_WEIGHTS)
+    good, poor = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
+    if not len(good) or not len(poor):
+        found[0] = 1.0 if len(good) else -1.0 if len(poor) else 0.0
+        return found
+    learnt, draw = examples(texts), np.random.default_rng(SEED)
+    words, of_words = np.zeros(n), np.zeros(BUCKETS)
+    for half in range(2):
+        marks = labels[half::2]
+        sides = np.flatnonzero(marks == 1), np.flatnonzero(marks == 0)
+        if all(map(len, sides)):
+            weights = word_weights(learnt[half::2], *(draw.choice(side, PAIRS) for side in sides))
+            row, bucket, share = listed_shares(learnt[1 - half::2])
+            words[1 - half::2] = np.bincount(row, weights[bucket] * share, n // 2 + half * (n % 2))
+            of_words += weights / 2
+
+    rows = np.column_stack((learnt.field("facts").flatten().to_numpy().reshape(n, N_FEATURES), words))
+    mean, scale = rows.mean(axis=0), rows.std(axis=0) + 1e-6
+    rows, weights = (rows - mean) / scale, np.zeros(N_FEATURES + 1)
+    gaps = rows[draw.choice(good, PAIRS)] - rows[draw.choice(poor, PAIRS)]
+    for _ in range(25):
+        wrong = 1 / (1 + np.exp(np.clip(gaps @ weights, -30, 30)))
+        slope = gaps.T @ wrong / PAIRS - decay * weights
+        bend = (gaps * (wrong * (1 - wrong))[:, None]).T @ gaps / PAIRS + decay * np.eye(len(slope))
+        step = np.linalg.solve(bend, slope)
+        weights += step
+        if np.abs(step).max() < 1e-6:
+            break
+    cut = np.quantile(rows @ weights, len(poor) / n)
+    weights /= scale
+    return np.concatenate(([-cut - mean @ weights], weights[:-1], weights[-1] * of_words))
+
+
+class Ranking:
+    """Linear strength of a document, from its surface (``features``) and its words (``gram_shares``);
+    the first of the weights is the strength of a document that has neither."""
 
-    def __init__(self, learnt: pa.Array, labels: np.ndarray, decay: float = 1e-3) -> None:
-        n = len(learnt)
-        self.mean, self.scale = np.zeros(N_FEATURES + 1), np.ones(N_FEATURES + 1)
-        self.weights, self.word_weights, self.cut = np.zeros(N_FEATURES + 1), np.zeros(BUCKETS), 0.0
-        good, poor = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
-        if not len(good) or not len(poor):
-            self.cut = -1.0 if len(good) else 1.0 if len(poor) else 0.0
-            return
-        draw = np.random.default_rng(SEED)
-        words = np.zeros(n)
-        for half in range(2):
-            marks = labels[half::2]
-            sides = np.flatnonzero(marks == 1), np.flatnonzero(marks == 0)
-            if all(map(len, sides)):
-                weights = word_weights(learnt[half::2], *(draw.choice(side, PAIRS) for side in sides))
-                row, bucket, share = listed_shares(learnt[1 - half::2])
-                words[1 - half::2] = np.bincount(row, weights[bucket] * share, n // 2 + half * (n % 2))
-                self.word_weights += weights / 2
-
-        rows = np.column_stack((learnt.field("facts").flatten().to_numpy().reshape(n, N_FEATURES), words))
-        self.mean, self.scale = rows.mean(axis=0), rows.std(axis=0) + 1e-6
-        rows = (rows - self.mean) / self.scale
-        gaps = rows[draw.choice(good, PAIRS)] - rows[draw.choice(poor, PAIRS)]
-        for _ in range(25):
-            wrong = 1 / (1 + np.exp(np.clip(gaps @ self.weights, -30, 30)))
-            slope = gaps.T @ wrong / PAIRS - decay * self.weights
-            bend = (gaps * (wrong * (1 - wrong))[:, None]).T @ gaps / PAIRS + decay * np.eye(len(slope))
-            step = np.linalg.solve(bend, slope)
-            self.weights += step
-            if np.abs(step).max() < 1e-6:
-                break
-        self.cut = float(np.quantile(rows @ self.weights, len(poor) / n))
+    def __init__(self, weights: np.ndarray) -> None:
+        self.base, self.weights, self.word_weights = weights[0], weights[1:N_FEATURES + 1], weights[N_FEATURES + 1:]
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """0 to 1 for each text; 0.5 at the cut."""
+        """0 to 1 for each text; 0.5 where the strength is 0."""
         table, parts = np.repeat(self.word_weights, SHARED).astype(np.float32), [np.zeros(0)]
         for block in blocks(texts):
             data, bounds = flat(block)
-            rows = np.column_stack((features(data, bounds), block_scores(data, bounds, table, GRAM_BYTES)))
-            parts.append(((rows - self.mean) / self.scale) @ self.weights)
-        return 1 / (1 + np.exp(-np.clip(np.concatenate(parts) - self.cut, -30, 30)))
+            parts.append(self.base + features(data, bounds) @ self.weights + block_scores(data, bounds, table, GRAM_BYTES))
+        return 1 / (1 + np.exp(-np.clip(np.concatenate(parts), -30, 30)))
 
 
 def fit_ranking(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Ranking:
-    """Learn from at most ``rows`` documents that ``labels.quality`` marks as good or poor.
-    Tasks read the texts; only their features, of bounded size, come together."""
-    sample = labelled_documents(docs, labels, "quality", rows)
-    of_text = F.arrow_udf(examples, "facts array<double>, buckets array<smallint>, shares array<float>")
-    table = sample.select("doc_id", F.xxhash64("text").alias("text_hash"), "label", of_text("text").alias("learnt")).toArrow()
-    table = table.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")]).combine_chunks()
-    learnt = table["learnt"].combine_chunks() if table.num_rows else pa.array([], EXAMPLE)
-    return Ranking(learnt, table["label"].to_numpy().astype(np.int64))
+    """Learn from all documents that ``labels.quality`` marks as good or poor, ``rows`` in a task."""
+    return Ranking(mean_weights(docs, labels, "quality", rows, N_WEIGHTS, learn))
 
 
 def quality_score(ranking: Ranking, text: str = "text") -> Column:

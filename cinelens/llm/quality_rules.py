@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelens.llm.labels import is_held_out, labelled_sample
+from cinelens.llm.labels import is_held_out, mean_weights
 from cinelens.llm.text import IS_LEAD, IS_SPACE, SpanHashes, blocks, flat, mix, per_text, small_batches, span_sums, word_spans
 
 SYMBOLS = b"#*$%&|<>"
@@ -20,7 +20,7 @@ MAX_REPEATED_PERCENT = 50
 #: Weights of the classifier: n-grams share this many buckets.
 BUCKETS = 1 << 18
 CHAR_SIZES = (2, 3, 4)
-#: Labelled rows that the classifier learns from at most, taken in order of an id hash.
+#: Labelled documents that one task learns from; the classifier is the mean of what all tasks learn.
 FIT_ROWS = 4000
 KEEP_FROM = 0.5
 
@@ -131,17 +131,17 @@ def _features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def fit(texts: pa.Array, labels: np.ndarray, steps: int = 20, rate: float = 0.01, decay: float = 1e-6) -> np.ndarray:
-    """Weights of the n-gram buckets by logistic regression, the last two entries being the
-    slope and offset that turn a score into a probability.
+    """Weights of the n-gram buckets by logistic regression, and last an offset: their sum is the
+    log-odds of a good text.
 
-    Every fourth text is kept from the fit and sets slope and offset.  With labels
-    of one class only, every text gets the probability of that class's share.
+    Every fourth text is kept from the fit and sets the scale of the weights and the offset.  With
+    labels of one class only, every text gets the probability of that class's share.
     """
     share = (labels.sum() + 1) / (len(labels) + 2)
     held = np.arange(len(labels)) % 4 == 3
     weights = np.zeros(BUCKETS)
     if len(set(labels[~held])) < 2 or len(set(labels[held])) < 2:
-        return np.append(weights, (1.0, np.log(share / (1 - share))))
+        return np.append(weights, np.log(share / (1 - share)))
     parts = _features(texts)
     scale = np.sqrt(sum(np.bincount(bucket, value * value, BUCKETS) for _, bucket, value in parts) / len(labels))
     scale += 0.03  # nearly equal spread for frequent n-grams, little say for rare ones
@@ -158,7 +158,8 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 20, rate: float = 0.01
         squares += slopes * slopes
         weights -= rate * slopes / (np.sqrt(squares) + 1e-12)
         offset -= errors.sum()
-    return np.append(weights / scale, calibrate(scores()[held], labels[held]))
+    slope, offset = calibrate(scores()[held], labels[held])
+    return np.append(slope * weights / scale, offset)
 
 
 def calibrate(scores: np.ndarray, labels: np.ndarray, decay: float = 1e-3) -> tuple[float, float]:
@@ -182,7 +183,7 @@ def rules(weights: np.ndarray, text: str = "text") -> Column:
     """Struct column with the counts of a text, ``base_failed`` (too few words or too many of
     them repeated), ``score`` (probability of good quality) and ``kept``, the verdict of both.
     A null text counts as empty: it has no words and fails."""
-    table, slope, offset = weights[:BUCKETS].astype(np.float32), weights[BUCKETS], weights[BUCKETS + 1]
+    table, offset = weights[:BUCKETS].astype(np.float32), weights[BUCKETS]
 
     def of(texts: pa.Array) -> pa.Array:
         parts = []
@@ -191,7 +192,7 @@ def rules(weights: np.ndarray, text: str = "text") -> Column:
             found = block_counts(data, bounds)
             words = found["n_words"]
             failed = (words < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * words)
-            score = 1 / (1 + np.exp(-np.clip(slope * block_scores(data, bounds, table) + offset, -30, 30)))
+            score = 1 / (1 + np.exp(-np.clip(block_scores(data, bounds, table) + offset, -30, 30)))
             columns = [found[name].astype(np.int64) for name in COUNTS] + [failed, score, ~failed & (score >= KEEP_FROM)]
             parts.append(pa.StructArray.from_arrays(list(map(pa.array, columns)), fields=list(RULED)))
         return pa.concat_arrays(parts) if parts else pa.array([], RULED)
@@ -200,8 +201,8 @@ def rules(weights: np.ndarray, text: str = "text") -> Column:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> np.ndarray:
-    """Weights for ``rules`` from at most ``rows`` documents that ``labels.quality`` marks."""
-    return fit(*labelled_sample(docs, labels, "quality", rows))
+    """Weights for ``rules`` from all documents that ``labels.quality`` marks, ``rows`` in a task."""
+    return mean_weights(docs, labels, "quality", rows, BUCKETS + 1, fit)
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

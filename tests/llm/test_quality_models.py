@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from cinelens.llm import quality_ranking, quality_rules
+from cinelens.llm.labels import mean_weights, training_labels
 from cinelens.llm.text import blocks, flat
 
 SYLLABLES = ["ka", "lo", "mi", "nu", "ra", "ste", "vo", "zi"]
@@ -70,3 +71,15 @@ def test_ranking_without_anything_to_compare(spark):
     nothing = quality_ranking.fit_ranking(docs.limit(0), labels)
     assert docs.select(quality_ranking.quality_score(nothing)).distinct().collect()[0][0] == 0.5
     assert docs.limit(0).select(quality_ranking.quality_score(nothing)).count() == 0
+
+
+def test_all_labelled_documents_are_learnt_from(spark):
+    """However few documents one task takes, every labelled text leaves its words in the model."""
+    rows = [(i, " ".join(f"{i * 31 + k:x}" for k in range(30))) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i // 2 % 2) for i, _ in rows], "doc_id long, quality int")
+    whole, parts = (quality_ranking.fit_ranking(docs, labels, size).word_weights for size in (10_000, 100))
+    assert ((whole != 0) == (parts != 0)).all() and (whole != 0).sum() > 1000
+    seen = mean_weights(docs, labels, "quality", 100, 2, lambda texts, marks: np.array([1.0, marks.mean()]))
+    known = [r.label for r in training_labels(labels, "quality").collect()]
+    assert np.allclose(seen, (1, np.mean(known)))
