@@ -52,6 +52,18 @@ def test_far_tastes_are_skipped_and_the_nearest_stay(monkeypatch):
     assert list(zip(found["qid"], found["iid"])) == expected
 
 
+def test_few_tastes_are_compared_in_full(monkeypatch):
+    """Of the many tastes near a target only those that may be among its best are scored exactly."""
+    exact = []
+    monkeypatch.setattr(blocks, "round_half_up", lambda values, digits: exact.append(len(values)) or np.round(values, digits))
+    draw = np.random.default_rng(8)
+    counts = list(draw.integers(1, 50, (4000, 8)))
+    frame = pd.DataFrame({"iid": range(4000), "keys": [np.array(list("abcdefgh"), dtype=object)] * 4000, "counts": counts})
+    found = blocks._GroupScorer(blocks.CountCosineScorer(), 5, 6, False, 1024)(frame[::40].rename(columns={"iid": "qid"}), frame)
+    assert len(found) == 100 * 5
+    assert sum(exact) < 100 * 50
+
+
 def test_items_are_copied_to_few_blocks_of_short_vectors(spark):
     """However many queries there are, blocks grow rather than multiply once all cores have work."""
     _, many = blocks._sized(spark.range(400_000), None, blocks.SHORT_VECTORS["query_rows_per_block"], blocks.SPREAD)
