@@ -114,8 +114,9 @@ def block_scores(data: np.ndarray, bounds: np.ndarray, weights: np.ndarray, char
     return total
 
 
-def _features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Text index, bucket and share of each distinct n-gram of each text, in parts of bounded size."""
+def _features(texts: pa.Array) -> list[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """Bucket and share of each distinct n-gram of each text, in parts of bounded size: which texts
+    a part covers, the number of n-grams of each, and the buckets and shares of all in turn."""
     parts, before = [], 0
     for block in blocks(texts):
         for buckets, first, stop in block_ngrams(*flat(block)):
@@ -124,8 +125,8 @@ def _features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]
             at = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(first, sizes)
             keys, counts = np.unique(rows * BUCKETS + buckets[at], return_counts=True)
             row, bucket = np.divmod(keys, BUCKETS)
-            parts.append(((row + before).astype(np.int32), bucket.astype(np.int32),
-                          (counts / sizes[row]).astype(np.float32)))
+            parts.append((slice(before, before + len(block)), np.bincount(row, minlength=len(block)),
+                          bucket.astype(np.int32), (counts / sizes[row]).astype(np.float32)))
         before += len(block)
     return parts
 
@@ -143,18 +144,20 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 20, rate: float = 0.01
     if len(set(labels[~held])) < 2 or len(set(labels[held])) < 2:
         return np.append(weights, np.log(share / (1 - share)))
     parts = _features(texts)
-    scale = np.sqrt(sum(np.bincount(bucket, value * value, BUCKETS) for _, bucket, value in parts) / len(labels))
+    scale = np.sqrt(sum(np.bincount(bucket, value * value, BUCKETS) for _, _, bucket, value in parts) / len(labels))
     scale += 0.03  # nearly equal spread for frequent n-grams, little say for rare ones
 
     def scores() -> np.ndarray:
-        scaled = weights / scale
-        return sum(np.bincount(row, scaled[bucket] * value, len(labels)) for row, bucket, value in parts)
+        scaled, found = weights / scale, np.zeros(len(labels))
+        for texts_of, sizes, bucket, value in parts:
+            found[texts_of] += np.bincount(np.repeat(np.arange(len(sizes)), sizes), scaled[bucket] * value, len(sizes))
+        return found
 
     balance = np.where(labels == 1, 0.5 / labels[~held].mean(), 0.5 / (1 - labels[~held].mean())) * ~held
     squares, offset = np.zeros(BUCKETS), 0.0
     for _ in range(steps):
         errors = balance * (1 / (1 + np.exp(-np.clip(scores() + offset, -30, 30))) - labels) / (~held).sum()
-        slopes = sum(np.bincount(bucket, errors[row] * value, BUCKETS) for row, bucket, value in parts) / scale + decay * weights
+        slopes = sum(np.bincount(bucket, np.repeat(errors[texts_of], sizes) * value, BUCKETS) for texts_of, sizes, bucket, value in parts) / scale + decay * weights
         squares += slopes * slopes
         weights -= rate * slopes / (np.sqrt(squares) + 1e-12)
         offset -= errors.sum()

@@ -83,3 +83,10 @@ def test_all_labelled_documents_are_learnt_from(spark):
     seen = mean_weights(docs, labels, "quality", 100, 2, lambda texts, marks: np.array([1.0, marks.mean()]))
     known = [r.label for r in training_labels(labels, "quality").collect()]
     assert np.allclose(seen, (1, np.mean(known)))
+
+
+def test_learning_holds_eight_bytes_per_ngram():
+    """Which text an n-gram belongs to follows from the order, so a task needn't store it."""
+    parts = quality_rules._features(pa.array([f"made up text {i} about {i * 7} things" for i in range(500)]))
+    arrays = [array for part in parts for array in part if isinstance(array, np.ndarray)]
+    assert sum(array.nbytes for array in arrays) < 10 * sum(len(part[-1]) for part in parts)
