@@ -68,3 +68,14 @@ def test_items_are_copied_to_few_blocks_of_short_vectors(spark):
     """However many queries there are, blocks grow rather than multiply once all cores have work."""
     _, many = blocks._sized(spark.range(400_000), None, blocks.SHORT_VECTORS["query_rows_per_block"], blocks.SPREAD)
     assert many == blocks.SPREAD
+
+
+def test_ranks_of_a_single_item_block_are_final(spark):
+    """Candidates aren't exchanged again, and the rows are those of several item blocks, with queries that repeat."""
+    draw = np.random.default_rng(9)
+    queries = spark.createDataFrame([(i % 40, draw.integers(-3, 4, 2).astype(float).tolist()) for i in range(60)], "qid long, features array<double>")
+    items = spark.createDataFrame([(i % 90, draw.integers(-3, 4, 2).astype(float).tolist()) for i in range(100)], "iid long, features array<double>")
+    one, many = (blocks.blocked_top_k(queries, items, blocks.DotScorer(), 7, query_blocks=3, item_blocks=n) for n in (1, 4))
+    assert one.dtypes == many.dtypes
+    assert sorted(one.collect()) == sorted(many.collect())
+    assert "Window" not in one._jdf.queryExecution().optimizedPlan().toString()
